@@ -19,7 +19,7 @@ def date_key(c: Column) -> Column:
 
 def date_from_key(c: Column) -> Column:
     """DATE parsed from an INT ``yyyyMMdd`` key; NULL when the key is no valid date."""
-    return F.try_to_date(F.lpad(c.cast("string"), 8, "0"), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.lpad(c.cast("string"), 8, "0"), "yyyyMMdd")
 
 
 def age_years(born: Column, as_of: Column) -> Column:

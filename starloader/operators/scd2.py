@@ -88,12 +88,16 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: s
     )
 
 
-def scd2_history(snapshots: DataFrame, spec: DimensionSpec, batch: str = "extract_ts") -> DataFrame:
+def scd2_history(
+    snapshots: DataFrame, spec: DimensionSpec, batch: str = "extract_ts", with_keys: bool = True,
+) -> DataFrame:
     """All versions from snapshots holding one row per (natural key, ``batch``).
 
     A version starts at a member's first snapshot and wherever its tracked attributes
     differ (NULL-safe) from its previous snapshot; it ends where the next version starts.
-    A member missing from a snapshot keeps its open version.
+    A member missing from a snapshot keeps its open version. Keys number versions by
+    start, first versions before successors, then by natural key; ``with_keys=False``
+    leaves the key column out and skips the numbering.
     """
     nk, sk, attrs = spec.nk, spec.sk, spec.attrs
     w = Window.partitionBy(nk).orderBy(batch)
@@ -109,5 +113,7 @@ def scd2_history(snapshots: DataFrame, spec: DimensionSpec, batch: str = "extrac
         nk, *attrs, F.col(batch).alias("start_date"), "end_date",
         F.col("end_date").isNull().alias("is_current"), "_successor",
     )
+    if not with_keys:
+        return versions.select(*spec.columns[1:])
     keyed = assign_sequence(versions, ["start_date", "_successor", nk], sk)
     return keyed.select(*spec.columns)

@@ -12,6 +12,7 @@ dimensions only change when attributes differ and facts only take unseen natural
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from datetime import datetime
@@ -82,7 +83,7 @@ class Warehouse:
         return self.spark.table(self.table_name(layer, table))
 
     def _columns(self, name: str) -> list[str]:
-        return [f.strip().split(" ")[0] for f in self.ddl[name].split(",")]
+        return [f.strip().split(" ")[0] for f in re.split(r",(?![^()]*\))", self.ddl[name])]
 
     def replace(self, layer: str, table: str, df: DataFrame) -> None:
         """Write ``df`` as the table's new contents; readers of the old contents are unaffected."""
