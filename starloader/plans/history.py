@@ -251,14 +251,26 @@ def open_rentals_at_extract(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("open_rentals"))
 
 
+def not_in(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
+    """Rows of ``left`` where ``col NOT IN (right.col)`` is true under SQL's three-valued logic.
+
+    Spark plans ``NOT IN`` as a null-aware anti join that broadcasts the whole right side.
+    Here the same answer comes from a scalar "right holds a NULL" check and a shuffled
+    ``left_anti`` join, so the right side may be as large as the fact table: a NULL on the
+    right blocks every row, and a NULL on the left is never kept.
+    """
+    blocked = right.select(F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0)) == 1).scalar()
+    keys = right.select(col).where(F.col(col).isNotNull())
+    return left.where(F.col(col).isNotNull() & ~blocked).join(keys, col, "left_anti")
+
+
 def payment_not_in_blocked(spark: SparkSession, folder: str) -> DataFrame:
     """Last-batch payment ids not delivered before, under SQL ``NOT IN`` (a NULL blocks everything)."""
     payment = read_table(spark, folder, "payment")
     last = payment.select(F.max("extract_ts")).scalar()
     left = payment.where(F.col("extract_ts") == last).select("payment_id").distinct()
     right = payment.where(F.col("extract_ts") < last).select("payment_id")
-    return spark.sql("SELECT payment_id FROM {left} WHERE payment_id NOT IN (SELECT payment_id FROM {right})",
-                     left=left, right=right)
+    return not_in(left, right, "payment_id")
 
 
 def rental_single_film_literal(spark: SparkSession, folder: str) -> DataFrame:

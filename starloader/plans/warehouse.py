@@ -8,6 +8,10 @@ state while writing its next one. Facts are appended with ``insertInto``.
 Every write goes through ``Warehouse.replace`` or ``Warehouse.append``; a batch can be
 rerun from its start after a failure at any write and reaches the same state, because
 dimensions only change when attributes differ and facts only take unseen natural keys.
+
+Writes that do not depend on each other (the four raw tables, the four stage tables, the
+two dimensions) are submitted as concurrent Spark jobs from a small driver thread pool,
+so small tables do not leave the cluster idle between jobs.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +50,20 @@ WAREHOUSE_TABLES = ("dim_customer", "dim_film", "fact_rental", "fact_payment")
 ORPHAN_DDL = "fact STRING, id BIGINT, customer_id BIGINT, run_ts TIMESTAMP_NTZ"
 
 
+def together(*steps: Callable[[], None]) -> None:
+    """Run independent steps as concurrent Spark jobs; wait for all, then raise the first error."""
+    if len(steps) <= 1:
+        for step in steps:
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+
+
 class Warehouse:
     """Catalog tables of one warehouse, rooted at a folder in shared storage."""
 
@@ -70,13 +89,16 @@ class Warehouse:
         tables.update({("dwh", t): WAREHOUSE_DDL[t] for t in WAREHOUSE_TABLES})
         for layer in ("raw", "stage", "dwh"):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION '{self.root}/{layer}'")
-        for (layer, table), ddl in tables.items():
+        def make(layer: str, table: str, ddl: str) -> None:
             name = self.table_name(layer, table)
-            self.ddl[name] = ddl
             if not self.spark.catalog.tableExists(name):
                 location = self._fresh_location(layer, table)
                 self.spark.createDataFrame([], ddl).write.parquet(location)
                 self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+
+        for (layer, table), ddl in tables.items():
+            self.ddl[self.table_name(layer, table)] = ddl
+        together(*[lambda a=layer, b=table, c=ddl: make(a, b, c) for (layer, table), ddl in tables.items()])
         return self
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -183,9 +205,11 @@ def load_fact_rental(wh: Warehouse, inventory: DataFrame, run_ts: str) -> None:
         F.col("stage_rental_sk").alias("rental_sk"), "rental_id", "customer_sk", "film_sk",
         "inventory_id", "staff_id", "rental_date", "return_date", ts.alias("load_datetime"),
     )
-    wh.replace("stage", "rental_orphans", orphans.select(
-        F.lit("rental").alias("fact"), F.col("rental_id").alias("id"), "customer_id", ts.alias("run_ts")))
-    wh.append("dwh", "fact_rental", out.select(*FACT_RENTAL_COLUMNS))
+    together(
+        lambda: wh.replace("stage", "rental_orphans", orphans.select(
+            F.lit("rental").alias("fact"), F.col("rental_id").alias("id"), "customer_id", ts.alias("run_ts"))),
+        lambda: wh.append("dwh", "fact_rental", out.select(*FACT_RENTAL_COLUMNS)),
+    )
 
 
 def load_fact_payment(wh: Warehouse, run_ts: str) -> None:
@@ -200,9 +224,11 @@ def load_fact_payment(wh: Warehouse, run_ts: str) -> None:
         F.col("stage_payment_sk").alias("payment_sk"), "payment_id", "customer_sk", "film_sk",
         "rental_id", "staff_id", "amount", "payment_date", ts.alias("load_datetime"),
     )
-    wh.replace("stage", "payment_orphans", orphans.select(
-        F.lit("payment").alias("fact"), F.col("payment_id").alias("id"), "customer_id", ts.alias("run_ts")))
-    wh.append("dwh", "fact_payment", out.select(*FACT_PAYMENT_COLUMNS))
+    together(
+        lambda: wh.replace("stage", "payment_orphans", orphans.select(
+            F.lit("payment").alias("fact"), F.col("payment_id").alias("id"), "customer_id", ts.alias("run_ts"))),
+        lambda: wh.append("dwh", "fact_payment", out.select(*FACT_PAYMENT_COLUMNS)),
+    )
 
 
 def load_batch(
@@ -216,23 +242,18 @@ def load_batch(
     ``stage_only`` the batch stops after the stage tables are written.
     """
     _check_inputs(batch, tables, inventory)
-    for spec in (DIM_CUSTOMER, DIM_FILM):
-        if spec.stage.table in tables:
-            check_run_ts(wh.read("dwh", spec.name), run_ts)
-    for t in tables:
-        wh.replace("raw", t, batch[t].select(*RAW_COLUMNS[t]))
-    for spec in (DIM_CUSTOMER, DIM_FILM):
-        if spec.stage.table in tables:
-            stage_dimension(wh, spec)
+    dims = [spec for spec in (DIM_CUSTOMER, DIM_FILM) if spec.stage.table in tables]
+    together(*[lambda spec=spec: check_run_ts(wh.read("dwh", spec.name), run_ts) for spec in dims])
+    together(*[lambda t=t: wh.replace("raw", t, batch[t].select(*RAW_COLUMNS[t])) for t in tables])
+    stages = [lambda spec=spec: stage_dimension(wh, spec) for spec in dims]
     if "rental" in tables:
-        stage_fact(wh, "rental", "fact_rental", "rental_sk")
+        stages.append(lambda: stage_fact(wh, "rental", "fact_rental", "rental_sk"))
     if "payment" in tables:
-        stage_fact(wh, "payment", "fact_payment", "payment_sk")
+        stages.append(lambda: stage_fact(wh, "payment", "fact_payment", "payment_sk"))
+    together(*stages)
     if stage_only:
         return
-    for spec in (DIM_CUSTOMER, DIM_FILM):
-        if spec.stage.table in tables:
-            load_dimension(wh, spec, run_ts)
+    together(*[lambda spec=spec: load_dimension(wh, spec, run_ts) for spec in dims])
     if "rental" in tables:
         load_fact_rental(wh, inventory, run_ts)
     if "payment" in tables:

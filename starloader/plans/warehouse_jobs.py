@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -223,11 +225,15 @@ def load_with_restart(spark: SparkSession, folder: str, stop_at_write: int) -> W
     inventory = read_table(spark, folder, "inventory")
     times = source_batches(sources, ALL_TABLES)
     state = {"writes": 0, "armed": True}
+    lock = threading.Lock()
 
     def hook(_name: str) -> None:
-        state["writes"] += 1
-        if state["armed"] and state["writes"] == stop_at_write:
-            state["armed"] = False
+        with lock:
+            state["writes"] += 1
+            stop = state["armed"] and state["writes"] == stop_at_write
+            if stop:
+                state["armed"] = False
+        if stop:
             raise StopLoad(f"stopped after write {stop_at_write}")
 
     wh = Warehouse(spark, on_write=hook).create()

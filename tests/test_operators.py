@@ -175,3 +175,15 @@ def test_weighted_pagerank_matches_power_iteration(spark):
         flow = (p[out > 0, None] * w[out > 0] / out[out > 0, None]).sum(0)
         p = 0.15 / 5 + 0.85 * (flow + p[out == 0].sum() / 5)
     assert np.allclose([got[i] for i in range(5)], p, atol=1e-10) and abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_not_in_follows_three_valued_logic(spark):
+    from starloader.plans.history import not_in
+
+    left = spark.createDataFrame([(1,), (2,), (None,), (3,)], "k bigint")
+    right = spark.createDataFrame([(2,), (5,)], "k bigint")
+    assert sorted(r.k for r in not_in(left, right, "k").collect()) == [1, 3]
+    with_null = spark.createDataFrame([(2,), (None,)], "k bigint")
+    assert not_in(left, with_null, "k").count() == 0
+    sql = spark.sql("SELECT k FROM {l} WHERE k NOT IN (SELECT k FROM {r})", l=left, r=right)
+    assert sorted(r.k for r in sql.collect()) == [1, 3]
