@@ -22,7 +22,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloader.model import (
@@ -46,6 +46,10 @@ from starloader.session import new_work_dir, ts_text
 from starloader.sources.tables import batch_times, in_batch
 
 ALL_TABLES = ("customer", "film", "rental", "payment")
+# Facts are partitioned by blocks of their natural key (ids rise with time), so a batch's
+# lookups read only the blocks it touches.
+FACT_KEYS = {"fact_rental": "rental_id", "fact_payment": "payment_id"}
+BLOCK_SIZE = 1 << 22
 WAREHOUSE_TABLES = ("dim_customer", "dim_film", "fact_rental", "fact_payment")
 ORPHAN_DDL = "fact STRING, id BIGINT, customer_id BIGINT, run_ts TIMESTAMP_NTZ"
 
@@ -68,8 +72,9 @@ class Warehouse:
     """Catalog tables of one warehouse, rooted at a folder in shared storage."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None,
-                 on_write: Callable[[str], None] | None = None):
+                 on_write: Callable[[str], None] | None = None, block_size: int = BLOCK_SIZE):
         self.spark = spark
+        self.block_size = block_size
         self.root = root or new_work_dir(spark, "warehouse")
         self.name = name or f"wh_{uuid.uuid4().hex[:10]}"
         self.on_write = on_write
@@ -86,7 +91,8 @@ class Warehouse:
         tables = {("raw", t): raw_ddl(t) for t in ALL_TABLES}
         tables.update({("stage", f"{t}_stage"): stage_ddl(t) for t in ALL_TABLES})
         tables.update({("stage", f"{t}_orphans"): ORPHAN_DDL for t in ("rental", "payment")})
-        tables.update({("dwh", t): WAREHOUSE_DDL[t] for t in WAREHOUSE_TABLES})
+        tables.update({("dwh", t): WAREHOUSE_DDL[t] + (", nk_block BIGINT" if t in FACT_KEYS else "")
+                       for t in WAREHOUSE_TABLES})
         for layer in ("raw", "stage", "dwh"):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION '{self.root}/{layer}'")
         def make(layer: str, table: str, ddl: str) -> None:
@@ -94,7 +100,8 @@ class Warehouse:
             if not self.spark.catalog.tableExists(name):
                 location = self._fresh_location(layer, table)
                 self.spark.createDataFrame([], ddl).write.parquet(location)
-                self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+                parts = " PARTITIONED BY (nk_block)" if table in FACT_KEYS else ""
+                self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{parts} LOCATION '{location}'")
 
         for (layer, table), ddl in tables.items():
             self.ddl[self.table_name(layer, table)] = ddl
@@ -116,8 +123,26 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         self._written(name)
 
+    def block(self, nk) -> Column:
+        """The partition block of a fact's natural key."""
+        return F.floor(F.col(nk) / F.lit(self.block_size)).cast("bigint")
+
+    def facts_for(self, table: str, rows: DataFrame, nk: str) -> DataFrame:
+        """The fact rows whose key blocks lie within the range of ``rows[nk]``.
+
+        The range is two scalars, so the filter prunes partitions in the scan; every fact
+        row whose key occurs in ``rows`` is kept.
+        """
+        lo, hi = rows.agg(F.min(nk), F.max(nk)).first()
+        fact = self.read("dwh", table)
+        if lo is None:
+            return fact.where(F.lit(False))
+        return fact.where(F.col("nk_block").between(lo // self.block_size, hi // self.block_size))
+
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         name = self.table_name(layer, table)
+        if table in FACT_KEYS:
+            df = df.withColumn("nk_block", self.block(FACT_KEYS[table]))
         df.select(*self._columns(name)).write.insertInto(name)
         self.spark.catalog.refreshTable(name)
         self._written(name)
@@ -180,8 +205,9 @@ def stage_dimension(wh: Warehouse, spec: DimensionSpec) -> None:
 
 def stage_fact(wh: Warehouse, table: str, fact: str, fact_key: str) -> None:
     spec = STAGES[table]
-    facts = wh.read("dwh", fact)
-    staged = stage_rows(wh.read("raw", table), spec, facts, fact_key, max_key(facts, fact_key))
+    raw = wh.read("raw", table)
+    known = wh.facts_for(fact, raw, spec.nk)
+    staged = stage_rows(raw, spec, known, fact_key, max_key(wh.read("dwh", fact), fact_key))
     wh.replace("stage", f"{table}_stage", staged)
 
 
@@ -194,7 +220,8 @@ def load_dimension(wh: Warehouse, spec: DimensionSpec, run_ts: str) -> None:
 def load_fact_rental(wh: Warehouse, inventory: DataFrame, run_ts: str) -> None:
     """Append unseen rentals with the current customer and film keys; set orphans aside."""
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    todo = unseen(wh.read("stage", "rental_stage"), wh.read("dwh", "fact_rental"), "rental_id")
+    staged = wh.read("stage", "rental_stage")
+    todo = unseen(staged, wh.facts_for("fact_rental", staged, "rental_id"), "rental_id")
     customers = current(wh.read("dwh", "dim_customer"))
     loadable, orphans = split_matched(todo, customers, "customer_id")
     rows = lookup(loadable, customers, "customer_id", "customer_sk", how="inner")
@@ -215,11 +242,12 @@ def load_fact_rental(wh: Warehouse, inventory: DataFrame, run_ts: str) -> None:
 def load_fact_payment(wh: Warehouse, run_ts: str) -> None:
     """Append unseen payments: customer key from the payment, film key from its loaded rental."""
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    todo = unseen(wh.read("stage", "payment_stage"), wh.read("dwh", "fact_payment"), "payment_id")
+    staged = wh.read("stage", "payment_stage")
+    todo = unseen(staged, wh.facts_for("fact_payment", staged, "payment_id"), "payment_id")
     customers = current(wh.read("dwh", "dim_customer"))
     loadable, orphans = split_matched(todo, customers, "customer_id")
     rows = lookup(loadable, customers, "customer_id", "customer_sk", how="inner")
-    rows = lookup(rows, wh.read("dwh", "fact_rental"), "rental_id", "film_sk")
+    rows = lookup(rows, wh.facts_for("fact_rental", staged, "rental_id"), "rental_id", "film_sk")
     out = rows.select(
         F.col("stage_payment_sk").alias("payment_sk"), "payment_id", "customer_sk", "film_sk",
         "rental_id", "staff_id", "amount", "payment_date", ts.alias("load_datetime"),

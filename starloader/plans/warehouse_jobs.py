@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloader.functions.dates import month_start
-from starloader.model import DIM_CUSTOMER, DIM_FILM, SOURCE_FILES, DimensionSpec
+from starloader.model import (
+    DIM_CUSTOMER,
+    DIM_FILM,
+    FACT_PAYMENT_COLUMNS,
+    FACT_RENTAL_COLUMNS,
+    SOURCE_FILES,
+    DimensionSpec,
+)
 from starloader.plans.warehouse import (
     ALL_TABLES,
     WAREHOUSE_TABLES,
@@ -80,13 +87,13 @@ def stage_payment(spark: SparkSession, folder: str) -> DataFrame:
 def fact_rental_append(spark: SparkSession, folder: str) -> DataFrame:
     """The rental fact after every batch has been appended."""
     wh, _, _ = build_warehouse(spark, folder, ("customer", "film", "rental"))
-    return wh.read("dwh", "fact_rental")
+    return wh.read("dwh", "fact_rental").select(*FACT_RENTAL_COLUMNS)
 
 
 def fact_payment_append(spark: SparkSession, folder: str) -> DataFrame:
     """The payment fact after every batch has been appended."""
     wh, _, _ = build_warehouse(spark, folder, ALL_TABLES)
-    return wh.read("dwh", "fact_payment")
+    return wh.read("dwh", "fact_payment").select(*FACT_PAYMENT_COLUMNS)
 
 
 def warehouse_load_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,3 +121,16 @@ def test_star_report_totals_the_payment_fact(loaded, spark):
     assert rep.payments.sum() == len(t["fact_payment"])
     assert float(rep.revenue.astype(float).sum()) == pytest.approx(float(t["fact_payment"].amount.astype(float).sum()))
     assert pd.api.types.is_integer_dtype(rep.payments)
+
+
+def test_small_key_blocks_prune_lookups_without_changing_facts(spark, tiny, loaded):
+    from starloader.plans.warehouse import Warehouse, load_all
+    from starloader.sources.tables import read_table
+
+    _, t, _ = loaded
+    wh = Warehouse(spark, block_size=50).create()
+    load_all(wh, warehouse_jobs.read_sources(spark, tiny), read_table(spark, tiny, "inventory"))
+    for name in ("fact_rental", "fact_payment"):
+        got = wh.read("dwh", name).toPandas()
+        assert got.nk_block.nunique() > 5
+        assert_same_rows(got.drop(columns="nk_block"), t[name].drop(columns="nk_block"))
