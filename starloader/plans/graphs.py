@@ -25,8 +25,8 @@ def household_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def film_co_rental_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of films over the weighted graph of which film a customer rents next."""
-    copies = inventory_unique(spark, folder).select("inventory_id", "film_id")
-    rentals = rentals_latest(spark, folder).join(copies, "inventory_id").select(
+    copies = inventory_unique(spark, folder, "film_id").select("inventory_id", "film_id")
+    rentals = rentals_latest(spark, folder, "customer_id", "rental_date", "inventory_id").join(copies, "inventory_id").select(
         "rental_id", "customer_id", "rental_date", "film_id")
     seq = previous_in_group(rentals, "customer_id", ["rental_date", "rental_id"], ["film_id"], F.to_date("rental_date"))
     edges = seq.where(F.col("prev_film_id").isNotNull() & (F.col("prev_film_id") != F.col("film_id"))).groupBy(

@@ -67,7 +67,7 @@ def rental_as_of_customer_version(spark: SparkSession, folder: str) -> DataFrame
     """Each rental bound to the customer version valid at its rental time."""
     versions = customer_history(spark, folder, with_keys=False).select(
         F.col("customer_id").alias("_cid"), F.col("start_date").alias("version_start_date"), "end_date", "store_id")
-    rentals = rentals_latest(spark, folder).select("rental_id", "customer_id", "rental_date")
+    rentals = rentals_latest(spark, folder, "customer_id", "rental_date").select("rental_id", "customer_id", "rental_date")
     valid = (
         (rentals["customer_id"] == versions["_cid"])
         & (versions["version_start_date"] <= rentals["rental_date"])
@@ -246,7 +246,7 @@ def open_rentals_at_extract(spark: SparkSession, folder: str) -> DataFrame:
     valid = F.filter(arr, lambda t: (t >= F.col("extract_ts")) & (F.col("_next").isNull() | (t < F.col("_next"))))
     spread = states.where(F.col("_state").getField("open")).select(
         F.explode(valid).alias("at"), F.col("_state").getField("inventory_id").alias("inventory_id"))
-    copies = inventory_unique(spark, folder).select("inventory_id", "store_id")
+    copies = inventory_unique(spark, folder, "store_id").select("inventory_id", "store_id")
     return spread.join(copies, "inventory_id", "left").groupBy(F.col("at").alias("extract_ts"), "store_id").agg(
         F.count(F.lit(1)).alias("open_rentals"))
 

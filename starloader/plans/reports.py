@@ -49,8 +49,8 @@ def _top_with_ties(df: DataFrame, value: str, k: int, rank_name: str) -> DataFra
 
 def store_daily_rolling_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals per store and day, with a trailing seven-day total; every store and day present."""
-    rentals = rentals_latest(spark, folder).select("inventory_id", "rental_date")
-    copies = inventory_unique(spark, folder).select("inventory_id", "store_id")
+    rentals = rentals_latest(spark, folder, "inventory_id", "rental_date").select("inventory_id", "rental_date")
+    copies = inventory_unique(spark, folder, "store_id").select("inventory_id", "store_id")
     daily = rentals.join(copies, "inventory_id").groupBy(
         "store_id", F.to_date("rental_date").alias("day")).agg(F.count(F.lit(1)).alias("rentals"))
     calendar = read_table(spark, folder, "store").select(
@@ -70,7 +70,7 @@ def customer_churn_flags(spark: SparkSession, folder: str, as_of: str = DATA_END
     end = ntz(as_of)
     start = F.timestamp_add("DAY", F.lit(-days), end)
     customers = read_table(spark, folder, "patron").select("customer_id").distinct()
-    per = rentals_latest(spark, folder).groupBy("customer_id").agg(
+    per = rentals_latest(spark, folder, "customer_id", "rental_date").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rentals"),
         F.max("rental_date").alias("last_rental"),
         F.count_if((F.col("rental_date") >= start) & (F.col("rental_date") < end)).alias("_recent"),
@@ -88,7 +88,7 @@ def customer_rental_gaps(spark: SparkSession, folder: str) -> DataFrame:
     A window over one customer would put a hot customer in one task, so the previous
     rental is found per customer and day, then carried across days.
     """
-    rentals = rentals_latest(spark, folder).select("rental_id", "customer_id", "rental_date")
+    rentals = rentals_latest(spark, folder, "customer_id", "rental_date").select("rental_id", "customer_id", "rental_date")
     prev = previous_in_group(
         rentals, "customer_id", ["rental_date", "rental_id"], ["rental_id", "rental_date"],
         F.to_date("rental_date"),
@@ -102,7 +102,7 @@ def customer_rental_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def staff_monthly_takings(spark: SparkSession, folder: str) -> DataFrame:
     """Payments, takings and refunds per staff member and month."""
     staff = F.broadcast(read_table(spark, folder, "staff").select("staff_id", "first_name", "last_name"))
-    per = payments_distinct(spark, folder).groupBy(
+    per = payments_distinct(spark, folder, "staff_id", "payment_date", "amount").groupBy(
         "staff_id", month_start(F.col("payment_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").cast("decimal(15,2)").alias("takings"),
@@ -114,10 +114,10 @@ def staff_monthly_takings(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Active customers per join-month cohort and activity month, with cohort sizes."""
-    customers = customers_latest(spark, folder).select(
+    customers = customers_latest(spark, folder, "create_date").select(
         "customer_id", month_start(F.col("create_date")).alias("cohort_month"))
     sizes = customers.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = rentals_latest(spark, folder).select(
+    active = rentals_latest(spark, folder, "customer_id", "rental_date").select(
         "customer_id", month_start(F.col("rental_date")).alias("activity_month")).distinct()
     per = active.join(customers, "customer_id").groupBy("cohort_month", "activity_month").agg(
         F.count(F.lit(1)).alias("active_customers"))
@@ -128,7 +128,7 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def shared_email_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Email addresses held by two or more customers, ignoring case and surrounding white space."""
     norm = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
-    emails = customers_latest(spark, folder).select("customer_id", norm.alias("email_norm")).where(
+    emails = customers_latest(spark, folder, "email").select("customer_id", norm.alias("email_norm")).where(
         F.col("email_norm").isNotNull() & (F.col("email_norm") != ""))
     per = emails.groupBy("email_norm").agg(
         F.count(F.lit(1)).alias("customers"), F.sort_array(F.collect_list("customer_id")).alias("customer_ids"))
@@ -137,7 +137,7 @@ def shared_email_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_amount_outliers(spark: SparkSession, folder: str, sigmas: float = 3.0) -> DataFrame:
     """Refunds, and payments more than ``sigmas`` population standard deviations above the mean."""
-    payments = payments_distinct(spark, folder)
+    payments = payments_distinct(spark, folder, "customer_id", "amount")
     mean = payments.select(F.avg(F.col("amount").cast("double"))).scalar()
     sd = payments.select(F.stddev_pop(F.col("amount").cast("double"))).scalar()
     reason = F.when(F.col("amount") < 0, F.lit("negative")).when(
@@ -166,30 +166,30 @@ def fill_missing(df: DataFrame, fills: dict) -> DataFrame:
 
 def payment_date_keys(spark: SparkSession, folder: str) -> DataFrame:
     """INT yyyyMMdd date keys of payment dates, and the dates parsed back from them."""
-    keys = payments_distinct(spark, folder).select("payment_id", date_key(F.col("payment_date")).alias("date_key"))
+    keys = payments_distinct(spark, folder, "payment_date").select("payment_id", date_key(F.col("payment_date")).alias("date_key"))
     return keys.select("payment_id", "date_key", date_from_key(F.col("date_key")).alias("payment_day"))
 
 
 def customer_tenure_years(spark: SparkSession, folder: str, as_of: str = DATA_END) -> DataFrame:
     """Whole years of membership since create_date, as of ``as_of``."""
-    return customers_latest(spark, folder).select(
+    return customers_latest(spark, folder, "create_date").select(
         "customer_id", "create_date", age_years(F.col("create_date"), ntz(as_of)).alias("tenure_years"))
 
 
 def top_films_by_rentals(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most-rented films, ties at the boundary kept."""
-    copies = inventory_unique(spark, folder).select("inventory_id", "film_id")
-    counts = rentals_latest(spark, folder).join(copies, "inventory_id").groupBy("film_id").agg(
+    copies = inventory_unique(spark, folder, "film_id").select("inventory_id", "film_id")
+    counts = rentals_latest(spark, folder, "inventory_id").join(copies, "inventory_id").groupBy("film_id").agg(
         F.count(F.lit(1)).alias("rentals"))
     top = _top_with_ties(counts, "rentals", k, "film_rank")
-    titles = films_latest(spark, folder).select("film_id", "title")
+    titles = films_latest(spark, folder, "title").select("film_id", "title")
     return top.join(titles, "film_id", "left").select(
         "film_id", "title", "rentals", F.col("film_rank").cast("int").alias("film_rank"))
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` customers with the greatest net payments, ties kept."""
-    per = payments_distinct(spark, folder).groupBy("customer_id").agg(
+    per = payments_distinct(spark, folder, "customer_id", "amount").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(15,2)").alias("revenue"))
     top = _top_with_ties(per, "revenue", k, "customer_rank")
     return top.select("customer_id", "payments", "revenue", F.col("customer_rank").cast("int").alias("customer_rank"))
@@ -197,7 +197,7 @@ def top_customers_by_revenue(spark: SparkSession, folder: str, k: int = 20) -> D
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: payments, revenue, rentals paid for, first and last payment."""
-    return payments_distinct(spark, folder).groupBy("customer_id").agg(
+    return payments_distinct(spark, folder, "customer_id", "amount", "rental_id", "payment_date").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").cast("decimal(15,2)").alias("revenue"),
         F.count_distinct("rental_id").alias("rentals_paid"),
@@ -209,9 +209,9 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
 def late_returns(spark: SparkSession, folder: str, as_of: str = DATA_END) -> DataFrame:
     """Rentals returned after their due date, or still out past it at ``as_of``."""
     end = ntz(as_of)
-    copies = inventory_unique(spark, folder).select("inventory_id", "film_id")
-    films = films_latest(spark, folder).select("film_id", "rental_duration")
-    rows = rentals_latest(spark, folder).join(copies, "inventory_id").join(films, "film_id").where(
+    copies = inventory_unique(spark, folder, "film_id").select("inventory_id", "film_id")
+    films = films_latest(spark, folder, "rental_duration").select("film_id", "rental_duration")
+    rows = rentals_latest(spark, folder, "customer_id", "inventory_id", "rental_date", "return_date").join(copies, "inventory_id").join(films, "film_id").where(
         F.col("rental_duration").isNotNull())
     due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
     rows = rows.withColumn("due_date", due)
@@ -226,9 +226,9 @@ def late_returns(spark: SparkSession, folder: str, as_of: str = DATA_END) -> Dat
 
 def rental_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median, 90th percentile and maximum rental hours per film rating."""
-    copies = inventory_unique(spark, folder).select("inventory_id", "film_id")
-    films = films_latest(spark, folder).select("film_id", "rating")
-    rows = rentals_latest(spark, folder).where(F.col("return_date").isNotNull())
+    copies = inventory_unique(spark, folder, "film_id").select("inventory_id", "film_id")
+    films = films_latest(spark, folder, "rating").select("film_id", "rating")
+    rows = rentals_latest(spark, folder, "inventory_id", "rental_date", "return_date").where(F.col("return_date").isNotNull())
     rows = rows.join(copies, "inventory_id", "left").join(films, "film_id", "left").select(
         "rating", (_seconds(F.col("rental_date"), F.col("return_date")) / 3600.0).alias("hours"))
     q = exact_quantiles(rows, "rating", "hours", {"p50_hours": 0.5, "p90_hours": 0.9})
@@ -241,7 +241,7 @@ def payment_rental_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     """Which rentals were paid and how much, and which payments name unknown rentals."""
     rentals = read_table(spark, folder, "rental").where(F.col("rental_id").isNotNull()).select(
         "rental_id").distinct().withColumn("_known", F.lit(True))
-    paid = payments_distinct(spark, folder).where(F.col("rental_id").isNotNull()).groupBy("rental_id").agg(
+    paid = payments_distinct(spark, folder, "rental_id", "amount").where(F.col("rental_id").isNotNull()).groupBy("rental_id").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid_amount"))
     both = rentals.join(paid, "rental_id", "full_outer")
     status = F.when(F.col("_known").isNull(), F.lit("payment_without_rental")).when(
@@ -255,12 +255,12 @@ def payment_rental_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 
 def inventory_utilization(spark: SparkSession, folder: str, span_days: int = SPAN_DAYS) -> DataFrame:
     """Rentals per inventory copy and the share of the span it spent rented out."""
-    per = rentals_latest(spark, folder).groupBy("inventory_id").agg(
+    per = rentals_latest(spark, folder, "inventory_id", "rental_date", "return_date").groupBy("inventory_id").agg(
         F.count(F.lit(1)).alias("rentals"),
         F.sum(F.when(F.col("return_date").isNotNull(),
                      _seconds(F.col("rental_date"), F.col("return_date")) / 86400.0)).alias("days_out"),
     )
-    copies = inventory_unique(spark, folder).select("inventory_id", "film_id", "store_id")
+    copies = inventory_unique(spark, folder, "film_id", "store_id").select("inventory_id", "film_id", "store_id")
     out = copies.join(per, "inventory_id", "left")
     days = F.coalesce("days_out", F.lit(0.0)).cast("double")
     return out.select(
@@ -272,7 +272,8 @@ def inventory_utilization(spark: SparkSession, folder: str, span_days: int = SPA
 def revenue_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, payments and paying customers per store (of the staff member) and month."""
     staff = F.broadcast(read_table(spark, folder, "staff").select("staff_id", "store_id"))
-    rows = payments_distinct(spark, folder).join(staff, "staff_id", "left")
+    rows = payments_distinct(spark, folder, "staff_id", "customer_id", "payment_date", "amount").join(
+        staff, "staff_id", "left")
     return rows.groupBy("store_id", month_start(F.col("payment_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").cast("decimal(15,2)").alias("revenue"),
@@ -282,14 +283,14 @@ def revenue_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_films(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct payment carried through its rental and inventory copy to a film id."""
-    rentals = rentals_latest(spark, folder).select("rental_id", "inventory_id")
-    copies = inventory_unique(spark, folder).select("inventory_id", "film_id")
-    return payments_distinct(spark, folder).join(rentals, "rental_id", "left").join(copies, "inventory_id", "left")
+    rentals = rentals_latest(spark, folder, "inventory_id").select("rental_id", "inventory_id")
+    copies = inventory_unique(spark, folder, "film_id").select("inventory_id", "film_id")
+    return payments_distinct(spark, folder, "rental_id", "payment_date", "amount").join(rentals, "rental_id", "left").join(copies, "inventory_id", "left")
 
 
 def revenue_by_rating_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per film rating and month, through each payment's rental and inventory copy."""
-    films = films_latest(spark, folder).select("film_id", "rating")
+    films = films_latest(spark, folder, "rating").select("film_id", "rating")
     rows = payment_films(spark, folder).join(films, "film_id", "left")
     return rows.groupBy("rating", month_start(F.col("payment_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(15,2)").alias("revenue"))
@@ -306,9 +307,9 @@ def payment_film_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 def rental_film_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each rental resolved to its film through the inventory copy it was rented from."""
-    copies = inventory_unique(spark, folder).select("inventory_id", "film_id")
-    films = films_latest(spark, folder).select("film_id", "title", "rating", F.lit(True).alias("_found"))
-    rows = rentals_latest(spark, folder).select("rental_id", "inventory_id").join(
+    copies = inventory_unique(spark, folder, "film_id").select("inventory_id", "film_id")
+    films = films_latest(spark, folder, "title", "rating").select("film_id", "title", "rating", F.lit(True).alias("_found"))
+    rows = rentals_latest(spark, folder, "inventory_id").select("rental_id", "inventory_id").join(
         copies, "inventory_id", "left").join(films, "film_id", "left")
     return rows.select(
         "rental_id", "inventory_id", "film_id", "title", "rating",

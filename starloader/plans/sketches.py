@@ -13,8 +13,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_renters_per_film(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct renters per film (relative standard deviation ``rsd``)."""
-    copies = inventory_unique(spark, folder).select("inventory_id", "film_id")
-    rows = rentals_latest(spark, folder).join(copies, "inventory_id")
+    copies = inventory_unique(spark, folder, "film_id").select("inventory_id", "film_id")
+    rows = rentals_latest(spark, folder, "customer_id", "inventory_id").join(copies, "inventory_id")
     return rows.groupBy("film_id").agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("renters_estimate"))
 
 
@@ -25,7 +25,7 @@ def approx_payment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     n / ``QUANTILE_ACCURACY``.
     """
     staff = F.broadcast(read_table(spark, folder, "staff").select("staff_id", "store_id"))
-    rows = payments_distinct(spark, folder).join(staff, "staff_id", "left")
+    rows = payments_distinct(spark, folder, "staff_id", "amount").join(staff, "staff_id", "left")
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     per = rows.groupBy("store_id").agg(F.count(F.lit(1)).alias("payments"), q.alias("_q"))
     return per.select("store_id", "payments", *[
@@ -38,7 +38,7 @@ def approx_heavy_hitter_customers(spark: SparkSession, folder: str, share: float
     A frequent-items pass (bounded memory, no false negatives above half the share) names
     at most 2 / ``share`` candidates; only those are then counted.
     """
-    payments = payments_distinct(spark, folder).select("customer_id")
+    payments = payments_distinct(spark, folder, "customer_id").select("customer_id")
     candidates = payments.stat.freqItems(["customer_id"], share / 2).select(
         F.explode("customer_id_freqItems").alias("customer_id"))
     total = payments.select(F.count(F.lit(1))).scalar()

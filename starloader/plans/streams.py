@@ -41,7 +41,7 @@ def stream_open_rentals_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of rentals still out per store from the stream of rental deliveries."""
     job = StreamJob(spark, "open-rentals", RENTAL_SCHEMA)
     replay(job, read_table(spark, folder, "rental"), open_rentals_stream(job))
-    return open_rentals(spark, job.sink, inventory_unique(spark, folder))
+    return open_rentals(spark, job.sink, inventory_unique(spark, folder, "store_id"))
 
 
 def stream_late_row_counts(spark: SparkSession, folder: str) -> DataFrame:
