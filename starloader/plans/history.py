@@ -108,8 +108,8 @@ def snapshot_diff_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def customer_change_flags(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers whose attributes changed since the immediately previous extract, strict and NULL-safe."""
+def customer_change_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's kept row per extract (``cur``) next to its row in the extract just before (``prev``)."""
     patron = read_table(spark, folder, "patron")
     times = batch_times(patron)
     snaps = _with_batch_index(snapshot_rows(patron, "customer_id"), times).select(
@@ -117,7 +117,12 @@ def customer_change_flags(spark: SparkSession, folder: str) -> DataFrame:
     prev = snaps.select(
         F.col("customer_id").alias("_pid"), (F.col("_idx") + 1).alias("_pidx"),
         F.col("extract_ts").alias("prev_extract_ts"), *CUSTOMER_ATTRS).alias("prev")
-    pairs = snaps.join(prev, (F.col("cur.customer_id") == F.col("prev._pid")) & (F.col("cur._idx") == F.col("prev._pidx")))
+    return snaps.join(prev, (F.col("cur.customer_id") == F.col("prev._pid")) & (F.col("cur._idx") == F.col("prev._pidx")))
+
+
+def customer_change_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose attributes changed since the immediately previous extract, strict and NULL-safe."""
+    pairs = customer_change_pairs(spark, folder)
     strict = F.lit(False)
     for c in CUSTOMER_ATTRS:
         a, b = F.col(f"cur.{c}"), F.col(f"prev.{c}")
@@ -129,6 +134,22 @@ def customer_change_flags(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract and tracked attribute: customers whose value changed (NULL-safe) since the previous extract.
+
+    It explains where the customer dimension's new versions come from. Only customers
+    present in both the extract and the one immediately before it are compared.
+    """
+    flags = customer_change_pairs(spark, folder)
+    per = flags.groupBy("extract_ts").agg(*[
+        F.count_if(~F.col(f"cur.{c}").eqNullSafe(F.col(f"prev.{c}"))).alias(c) for c in CUSTOMER_ATTRS
+    ])
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("changed"))
+                                  for c in CUSTOMER_ATTRS]))
+    return per.select("extract_ts", stacked.alias("_s")).select(
+        "extract_ts", "_s.attribute", F.col("_s.changed").cast("bigint").alias("changed_customers"))
+
+
 def surrogate_key_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Sequence keys 1..N for customers, in order of first extract and then customer_id."""
     first = read_table(spark, folder, "patron").where(F.col("customer_id").isNotNull()).groupBy(
@@ -297,7 +318,7 @@ def dimension_history(spark: SparkSession, folder: str, spec: DimensionSpec) ->
 
 __all__ = [
     "CUSTOMER_ATTRS", "FILM_ATTRS", "check_keys", "current_customers", "customer_change_flags",
-    "customer_history", "customer_version_counts", "dedupe_latest_customers", "exact_duplicate_rows",
+    "customer_attribute_changes", "customer_history", "customer_version_counts", "dedupe_latest_customers", "exact_duplicate_rows",
     "film_history", "film_rate_history", "incremental_since_mark", "late_arriving_rows",
     "open_rentals_at_extract", "payment_not_in_blocked", "rental_as_of_customer_version",
     "rental_single_film_literal", "snapshot_diff_counts", "surrogate_key_sequence", "upsert",
