@@ -216,15 +216,22 @@ def incremental_since_mark(spark: SparkSession, folder: str, cutoff: str = "2024
                            marks: str | None = None) -> DataFrame:
     """Rental rows changed since the last high-water mark of last_update; records the next mark.
 
-    The previous mark is the greatest last_update of rows extracted at or before ``cutoff``
-    (the state after the last run). The next mark is written to ``marks`` (a folder in
-    shared storage) for the following run.
+    ``marks`` is a folder in shared storage holding the marks of earlier runs. When it
+    holds one, the latest is the starting mark; otherwise the mark is the greatest
+    last_update of rows extracted at or before ``cutoff`` (the state after the last run).
+    The next mark, the greatest last_update of all rows, is appended for the following run.
     """
     rental = read_table(spark, folder, "rental")
-    mark = rental.where(F.col("extract_ts") <= ntz(cutoff)).select(F.max("last_update")).scalar()
+    marks = marks or f"{new_work_dir(spark, 'marks')}/rental_last_update"
+    try:
+        mark = spark.read.parquet(marks).orderBy(F.col("recorded_at").desc()).select("mark").limit(1).scalar()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        mark = rental.where(F.col("extract_ts") <= ntz(cutoff)).select(F.max("last_update")).scalar()
     rows = materialize(changed_since(rental, "last_update", mark), "incremental")
     next_mark = rental.select(F.max("last_update").alias("mark"), F.current_timestamp().alias("recorded_at"))
-    next_mark.write.mode("append").parquet(marks or f"{new_work_dir(spark, 'marks')}/rental_last_update")
+    next_mark.write.mode("append").parquet(marks)
     return rows.select("rental_id", "extract_ts", "rental_date", "inventory_id", "customer_id", "return_date",
                        "staff_id", "last_update")
 
