@@ -99,6 +99,7 @@ C = dt.datetime(2020, 1, 1)
 
 
 def test_scd2_merge_closes_and_opens_on_any_change_including_null(spark):
+    # Made-up customers and emails for the test.
     dim = _dim_rows(spark, [
         (1, 10, 1, "Ann", "Lee", "a@x", 5, True, C, T0, None, True),
         (2, 20, 1, "Bo", "Kim", "b@x", 6, True, C, T0, None, True),
