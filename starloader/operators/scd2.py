@@ -11,6 +11,8 @@ new versions above every key already used.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +29,8 @@ def current(dim: DataFrame) -> DataFrame:
 def check_run_ts(dim: DataFrame, run_ts: str) -> None:
     """Refuse a load time earlier than the latest version start already in the dimension."""
     latest = dim.agg(F.max("start_date").alias("m")).first()["m"]
-    if latest is not None:
-        ok = dim.sparkSession.range(1).select(
-            (F.lit(run_ts).cast("timestamp_ntz") >= F.lit(latest)).alias("ok")
-        ).first()["ok"]
-        if not ok:
-            raise ValueError(f"run_ts {run_ts} is earlier than the latest start_date {latest}")
+    if latest is not None and datetime.fromisoformat(run_ts) < latest:
+        raise ValueError(f"run_ts {run_ts} is earlier than the latest start_date {latest}")
 
 
 def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: str) -> DataFrame:
