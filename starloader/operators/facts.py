@@ -25,8 +25,8 @@ def lookup(
     return joined.drop("_lk")
 
 
-def split_matched(rows: DataFrame, table: DataFrame, on: str, table_key: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(rows with a match in ``table``, rows without): the second set are the orphans."""
+def orphaned(rows: DataFrame, table: DataFrame, on: str, table_key: str | None = None) -> DataFrame:
+    """Rows with no match in ``table`` (e.g. facts whose customer has no current version)."""
     key = table_key or on
     keys = table.select(F.col(key).alias(on)).where(F.col(on).isNotNull())
-    return rows.join(keys, on, "left_semi"), rows.join(keys, on, "left_anti")
+    return rows.join(keys, on, "left_anti")

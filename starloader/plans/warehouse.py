@@ -39,7 +39,7 @@ from starloader.model import (
     stage_ddl,
 )
 from starloader.operators.dedupe import keep_latest
-from starloader.operators.facts import lookup, split_matched, unseen
+from starloader.operators.facts import lookup, orphaned, unseen
 from starloader.operators.keys import max_key, reuse_or_mint
 from starloader.operators.scd2 import check_run_ts, current, scd2_merge
 from starloader.session import new_work_dir, ts_text
@@ -223,8 +223,8 @@ def load_fact_rental(wh: Warehouse, inventory: DataFrame, run_ts: str) -> None:
     staged = wh.read("stage", "rental_stage")
     todo = unseen(staged, wh.facts_for("fact_rental", staged, "rental_id"), "rental_id")
     customers = current(wh.read("dwh", "dim_customer"))
-    loadable, orphans = split_matched(todo, customers, "customer_id")
-    rows = lookup(loadable, customers, "customer_id", "customer_sk", how="inner")
+    rows = lookup(todo, customers, "customer_id", "customer_sk", how="inner")
+    orphans = orphaned(todo, customers, "customer_id")
     copies = keep_latest(inventory.select("inventory_id", "film_id", "last_update"), ["inventory_id"], ["last_update"])
     rows = lookup(rows, copies, "inventory_id", "film_id", alias="_film_id")
     rows = lookup(rows, current(wh.read("dwh", "dim_film")), "_film_id", "film_sk", table_key="film_id")
@@ -245,8 +245,8 @@ def load_fact_payment(wh: Warehouse, run_ts: str) -> None:
     staged = wh.read("stage", "payment_stage")
     todo = unseen(staged, wh.facts_for("fact_payment", staged, "payment_id"), "payment_id")
     customers = current(wh.read("dwh", "dim_customer"))
-    loadable, orphans = split_matched(todo, customers, "customer_id")
-    rows = lookup(loadable, customers, "customer_id", "customer_sk", how="inner")
+    rows = lookup(todo, customers, "customer_id", "customer_sk", how="inner")
+    orphans = orphaned(todo, customers, "customer_id")
     rows = lookup(rows, wh.facts_for("fact_rental", staged, "rental_id"), "rental_id", "film_sk")
     out = rows.select(
         F.col("stage_payment_sk").alias("payment_sk"), "payment_id", "customer_sk", "film_sk",
