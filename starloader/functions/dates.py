@@ -33,3 +33,8 @@ def age_years(born: Column, as_of: Column) -> Column:
     years = F.year(a) - F.year(b)
     anniversary = F.add_months(b, years * 12)
     return F.when(anniversary > a, years - 1).otherwise(years).cast("int")
+
+
+def load_date(run_ts: Column) -> Column:
+    """Midnight of the load day, as TIMESTAMP_NTZ (a date stamp in a timestamp column)."""
+    return F.to_date(run_ts).cast("timestamp_ntz")

@@ -111,14 +111,24 @@ class Warehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, table))
 
+    def _fields(self, name: str) -> list[tuple[str, str]]:
+        parts = [f.strip().split(" ", 1) for f in re.split(r",(?![^()]*\))", self.ddl[name])]
+        return [(p[0], p[1]) for p in parts]
+
     def _columns(self, name: str) -> list[str]:
-        return [f.strip().split(" ")[0] for f in re.split(r",(?![^()]*\))", self.ddl[name])]
+        return [c for c, _ in self._fields(name)]
+
+    def conform(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` in the table's column order and types; columns it lacks become typed NULLs."""
+        have = set(df.columns)
+        return df.select(*[
+            (F.col(c) if c in have else F.lit(None)).cast(t).alias(c) for c, t in self._fields(name)])
 
     def replace(self, layer: str, table: str, df: DataFrame) -> None:
         """Write ``df`` as the table's new contents; readers of the old contents are unaffected."""
         name = self.table_name(layer, table)
         location = self._fresh_location(layer, table)
-        df.select(*self._columns(name)).write.parquet(location)
+        self.conform(name, df).write.parquet(location)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(name)
         self._written(name)
@@ -143,7 +153,7 @@ class Warehouse:
         name = self.table_name(layer, table)
         if table in FACT_KEYS:
             df = df.withColumn("nk_block", self.block(FACT_KEYS[table]))
-        df.select(*self._columns(name)).write.insertInto(name)
+        self.conform(name, df).write.insertInto(name)
         self.spark.catalog.refreshTable(name)
         self._written(name)
 

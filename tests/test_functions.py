@@ -64,3 +64,10 @@ def test_date_key_round_trip(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 15, 23, 59, 59),), (dt.datetime(1999, 12, 31),)], "t timestamp_ntz")
     out = df.select(date_key(F.col("t")).alias("k")).select("k", date_from_key(F.col("k")).alias("d")).collect()
     assert [(r.k, r.d) for r in out] == [(20240315, dt.date(2024, 3, 15)), (19991231, dt.date(1999, 12, 31))]
+
+
+def test_load_date_is_midnight(spark):
+    from starloader.functions.dates import load_date
+
+    df = spark.createDataFrame([(dt.datetime(2024, 2, 1, 12, 30),)], "t timestamp_ntz")
+    assert df.select(load_date(F.col("t"))).first()[0] == dt.datetime(2024, 2, 1)

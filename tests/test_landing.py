@@ -126,3 +126,23 @@ def test_raw_load_report_adds_up(spark, tiny):
     rep = landing_jobs.raw_load_report(spark, tiny).collect()
     assert {r.target_table for r in rep} == {"customer", "film", "rental", "payment"}
     assert all(r.loaded + r.rejected == r.parsed for r in rep)
+
+
+def test_list_landed_files_reads_metadata(spark):
+    from starloader.sources.landing import list_landed_files
+
+    path = new_work_dir(spark, "landing-list")
+    src = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    write_csv_gzip(src, f"{path}/customer")
+    files = list_landed_files(spark, path, "*.csv.gz").collect()
+    assert files and all(f.file_path.endswith(".csv.gz") and f.bytes > 0 for f in files)
+
+
+def test_append_fills_missing_columns_with_nulls(spark):
+    from starloader.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark).create()
+    rows = spark.createDataFrame([(1, 7)], "rental_id bigint, staff_id bigint")
+    wh.replace("raw", "rental", rows)
+    out = wh.read("raw", "rental").collect()
+    assert [(r.rental_id, r.staff_id, r.rental_date) for r in out] == [(1, 7, None)]
