@@ -241,21 +241,33 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], order: list[st
     return keep_latest(target.unionByName(source), keys, order)
 
 
-def upsert_latest_rentals(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """A rental table with no history, upserted batch by batch so late returns arrive."""
+def upsert_latest_rentals(spark: SparkSession, folder: str, location: str | None = None,
+                          block_size: int = 1 << 22) -> DataFrame:
+    """A rental table with no history, upserted batch by batch so late returns arrive.
+
+    The target is partitioned by blocks of rental_id. Each batch reads only the blocks in
+    its key range, upserts them, and replaces just those partitions (dynamic partition
+    overwrite), so a batch rewrites what it touches rather than the whole table.
+    """
     rental = read_table(spark, folder, "rental").where(F.col("rental_id").isNotNull())
-    root = location or new_work_dir(spark, "rentals-upsert")
-    cols = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update", "_batch"]
-    target = spark.createDataFrame([], "rental_id BIGINT, rental_date TIMESTAMP_NTZ, inventory_id BIGINT, "
-                                      "customer_id BIGINT, return_date TIMESTAMP_NTZ, staff_id BIGINT, "
-                                      "last_update TIMESTAMP_NTZ, _batch TIMESTAMP_NTZ")
-    for i, ts in enumerate(batch_times(rental)):
-        batch = rental.where(F.col("extract_ts") == ntz(ts.strftime("%Y-%m-%d %H:%M:%S.%f"))).withColumn(
-            "_batch", F.col("extract_ts")).select(*cols)
-        path = f"{root}/v{i:04d}"
-        upsert(target, batch, ["rental_id"], ["last_update", "_batch"]).write.parquet(path)
-        target = spark.read.parquet(path)
-    return target.drop("_batch")
+    target = f"{location or new_work_dir(spark, 'rentals-upsert')}/target"
+    cols = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
+    block = F.floor(F.col("rental_id") / F.lit(block_size)).cast("bigint")
+    written = False
+    for ts in batch_times(rental):
+        batch = rental.where(F.col("extract_ts") == ntz(ts.strftime("%Y-%m-%d %H:%M:%S.%f"))).select(
+            *cols, F.col("extract_ts").alias("_batch"), block.alias("nk_block"))
+        if written:
+            lo, hi = batch.agg(F.min("nk_block"), F.max("nk_block")).first()
+            current = spark.read.parquet(target).where(F.col("nk_block").between(lo, hi))
+            rows = upsert(current.select(*batch.columns), batch, ["rental_id"], ["last_update", "_batch"])
+        else:
+            rows = keep_latest(batch, ["rental_id"], ["last_update", "_batch"])
+        changed = materialize(rows, "rentals-upsert-blocks")
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "nk_block").parquet(target)
+        written = True
+    return spark.read.parquet(target).select(*cols)
 
 
 def open_rentals_at_extract(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,3 +45,9 @@ def test_incremental_mark_resumes_from_the_stored_mark(spark, tiny):
     first = history.incremental_since_mark(spark, tiny, marks=marks).count()
     second = history.incremental_since_mark(spark, tiny, marks=marks).count()
     assert first > 0 and second == 0
+
+
+def test_upsert_with_small_blocks_gives_the_same_table(spark, tiny):
+    a = history.upsert_latest_rentals(spark, tiny, block_size=50)
+    b = history.upsert_latest_rentals(spark, tiny)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
