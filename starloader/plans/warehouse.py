@@ -50,6 +50,9 @@ ALL_TABLES = ("customer", "film", "rental", "payment")
 # lookups read only the blocks it touches.
 FACT_KEYS = {"fact_rental": "rental_id", "fact_payment": "payment_id"}
 BLOCK_SIZE = 1 << 22
+# Dimensions are bucketed by natural key, so the SCD2 join of each batch shuffles only the
+# staged rows, not the dimension.
+DIM_KEYS = {"dim_customer": "customer_id", "dim_film": "film_id"}
 WAREHOUSE_TABLES = ("dim_customer", "dim_film", "fact_rental", "fact_payment")
 ORPHAN_DDL = "fact STRING, id BIGINT, customer_id BIGINT, run_ts TIMESTAMP_NTZ"
 
@@ -72,9 +75,11 @@ class Warehouse:
     """Catalog tables of one warehouse, rooted at a folder in shared storage."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None,
-                 on_write: Callable[[str], None] | None = None, block_size: int = BLOCK_SIZE):
+                 on_write: Callable[[str], None] | None = None, block_size: int = BLOCK_SIZE,
+                 dim_buckets: int | None = None):
         self.spark = spark
         self.block_size = block_size
+        self.dim_buckets = dim_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.root = root or new_work_dir(spark, "warehouse")
         self.name = name or f"wh_{uuid.uuid4().hex[:10]}"
         self.on_write = on_write
@@ -99,8 +104,10 @@ class Warehouse:
             name = self.table_name(layer, table)
             if not self.spark.catalog.tableExists(name):
                 location = self._fresh_location(layer, table)
-                self.spark.createDataFrame([], ddl).write.parquet(location)
+                self._write_version(layer, table, self.spark.createDataFrame([], ddl), location)
                 parts = " PARTITIONED BY (nk_block)" if table in FACT_KEYS else ""
+                if table in DIM_KEYS:
+                    parts = f" CLUSTERED BY ({DIM_KEYS[table]}) INTO {self.dim_buckets} BUCKETS"
                 self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{parts} LOCATION '{location}'")
 
         for (layer, table), ddl in tables.items():
@@ -115,6 +122,18 @@ class Warehouse:
         parts = [f.strip().split(" ", 1) for f in re.split(r",(?![^()]*\))", self.ddl[name])]
         return [(p[0], p[1]) for p in parts]
 
+    def _write_version(self, layer: str, table: str, rows: DataFrame, location: str) -> None:
+        """Write one version of a table's data to a fresh folder (bucketed for dimensions)."""
+        if table in DIM_KEYS:
+            # Bucketed files are written through a transient external table on the new folder.
+            key = DIM_KEYS[table]
+            transient = f"{self.name}_{layer}.{table}_{uuid.uuid4().hex[:8]}"
+            rows = rows.repartition(self.dim_buckets, key)
+            rows.write.bucketBy(self.dim_buckets, key).sortBy(key).option("path", location).saveAsTable(transient)
+            self.spark.sql(f"DROP TABLE {transient}")
+        else:
+            rows.write.parquet(location)
+
     def _columns(self, name: str) -> list[str]:
         return [c for c, _ in self._fields(name)]
 
@@ -128,7 +147,7 @@ class Warehouse:
         """Write ``df`` as the table's new contents; readers of the old contents are unaffected."""
         name = self.table_name(layer, table)
         location = self._fresh_location(layer, table)
-        self.conform(name, df).write.parquet(location)
+        self._write_version(layer, table, self.conform(name, df), location)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(name)
         self._written(name)
