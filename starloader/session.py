@@ -17,14 +17,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their intermediate tables and checkpoints below it, so every executor
     can read them back after a failure. When the setting is absent (a laptop or a test
-    session) a private temporary folder is created and registered once.
+    session) a private temporary folder is registered as the checkpoint folder once.
     """
-    conf = spark.sparkContext.getConf()
-    base = conf.get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not base:
-        base = tempfile.mkdtemp(prefix="starloader-")
-        spark.conf.set(CHECKPOINT_CONF, base)
-    if spark.sparkContext.getCheckpointDir() is None:
+        current = spark.sparkContext.getCheckpointDir()
+        if current is None:
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starloader-"))
+            current = spark.sparkContext.getCheckpointDir()
+        base = current
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 

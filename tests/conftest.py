@@ -23,7 +23,7 @@ def spark():
         .getOrCreate()
     )
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starloader-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starloader-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
