@@ -9,8 +9,6 @@ so the answer is exact either way.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,8 +59,3 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, floa
         ).select(group, F.col(value).alias(name))
         out = _join_null_safe(out, picked, group, "left")
     return out
-
-
-def rank_error_bound(n: int) -> int:
-    """Largest rank error that ``percentile_approx`` at ``ACCURACY`` may make on n values."""
-    return math.ceil(n / ACCURACY)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloader.functions.compare import changed_null_safe
-from starloader.model import CUSTOMER_ATTRS, DIM_CUSTOMER, DIM_FILM, FILM_ATTRS, DimensionSpec
+from starloader.model import CUSTOMER_ATTRS, DIM_CUSTOMER, DIM_FILM, FILM_ATTRS
 from starloader.operators.dedupe import exact_duplicates, keep_latest, key_violations
 from starloader.operators.keys import assign_sequence
 from starloader.operators.scd2 import scd2_history
@@ -331,10 +331,6 @@ def rental_single_film_literal(spark: SparkSession, folder: str) -> DataFrame:
         "rental_id", "film_id", "film_start_date")
 
 
-def dimension_history(spark: SparkSession, folder: str, spec: DimensionSpec) -> DataFrame:
-    return customer_history(spark, folder) if spec is DIM_CUSTOMER else film_history(spark, folder)
-
-
 __all__ = [
     "CUSTOMER_ATTRS", "FILM_ATTRS", "check_keys", "current_customers", "customer_change_flags",
     "customer_attribute_changes", "customer_history", "customer_version_counts", "dedupe_latest_customers", "exact_duplicate_rows",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from starloader.model import DIM_CUSTOMER, DIM_FILM
 from starloader.plans import history, warehouse_jobs
