@@ -99,6 +99,27 @@ def customer_rental_gaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def store_rental_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rental with the previous rental at the same store and the seconds since it.
+
+    The store comes from the rented copy. A store holds far more rentals than a customer,
+    so the window runs per store and hour, and each hour's first rental takes the last
+    rental of the store's previous busy hour.
+    """
+    rentals = rentals_latest(spark, folder, "inventory_id", "rental_date").select(
+        "rental_id", "inventory_id", "rental_date")
+    copies = inventory_unique(spark, folder, "store_id").select("inventory_id", "store_id")
+    at_store = rentals.join(copies, "inventory_id").select("rental_id", "store_id", "rental_date")
+    prev = previous_in_group(
+        at_store, "store_id", ["rental_date", "rental_id"], ["rental_id", "rental_date"],
+        F.date_trunc("hour", "rental_date"),
+    )
+    return prev.select(
+        "rental_id", "store_id", "prev_rental_id",
+        _seconds(F.col("prev_rental_date"), F.col("rental_date")).cast("bigint").alias("gap_seconds"),
+    )
+
+
 def staff_monthly_takings(spark: SparkSession, folder: str) -> DataFrame:
     """Payments, takings and refunds per staff member and month."""
     staff = F.broadcast(read_table(spark, folder, "staff").select("staff_id", "first_name", "last_name"))
