@@ -1,6 +1,6 @@
 """Graph algorithms as iterated DataFrame joins and aggregations.
 
-Both iterate until nothing changes (or a round limit), materializing the state in shared
+They iterate until nothing changes, materializing the state in shared
 storage every round so lineage stays one round deep and a lost executor costs one round.
 """
 
@@ -12,28 +12,46 @@ from pyspark.sql import functions as F
 from starloader.session import materialize
 
 
-def bipartite_components(links: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``node`` and ``component``, the smallest node reachable from it, for every linked node.
+
+    Alternates two steps until the edges stop changing: every node links its larger
+    neighbours to the smallest node it sees, then its smaller neighbours and itself. Each
+    round shortens chains by a constant factor at least, so rounds grow with the logarithm
+    of the longest chain, and the number of edges never grows. Links holding NULL are ignored;
+    a node linked only to itself is its own component.
+    """
+    links = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    links = materialize(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "cc-links")
+    loops = links.where("u = v")
+    state, mark = links.where("u > v"), None
+    while True:
+        both = state.unionByName(state.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        seen = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = both.join(seen, "u").where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(F.explode(F.array(
+            F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        state = materialize(small.select("e.u", "e.v").where("u > v").distinct(), "cc-links")
+        now = state.select(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == mark:
+            break
+        mark = now
+    roots = state.select(F.col("v").alias("u"), "v").unionByName(loops).distinct()
+    alone = roots.join(state.select("u"), "u", "left_anti")
+    return state.unionByName(alone).select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def bipartite_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph given as (left, right) links.
 
-    Returns one row per left node with ``component``, the smallest left id connected to
-    it through any chain of shared right nodes. Each round moves labels left → right →
-    left by min-aggregation (map-side combined, so a hub shared by many nodes is not a
-    single-task hotspot).
+    Returns one row per left node with ``component``, the smallest left id connected to it
+    through any chain of shared right nodes. Each left node links to the smallest one that
+    shares a right node with it, so a hub adds one link per neighbour, never one per pair.
     """
-    edges = materialize(links.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct(),
-                        "cc-edges")
-    labels = materialize(edges.select(left).distinct().withColumn("component", F.col(left)), "cc-labels")
-    for _ in range(max_rounds):
-        hub = edges.join(labels, left).groupBy(right).agg(F.min("component").alias("_hub"))
-        proposed = edges.join(hub, right).groupBy(left).agg(F.min("_hub").alias("_new"))
-        nxt = labels.join(proposed, left, "left").select(
-            left, F.least(F.col("component"), F.coalesce("_new", F.col("component"))).alias("component"),
-            (F.col("_new") < F.col("component")).alias("_changed"))
-        nxt = materialize(nxt, "cc-labels")
-        if nxt.where("_changed").limit(1).count() == 0:
-            return nxt.drop("_changed")
-        labels = nxt.drop("_changed")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    rows = links.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull())
+    first = rows.groupBy(right).agg(F.min(left).alias("_first"))
+    return connected_components(rows.join(first, right), left, "_first").withColumnRenamed("node", left)
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
@@ -41,7 +59,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     """PageRank over ``nodes(node)`` and weighted ``edges(src, dst, weight)``.
 
     p(v) = (1-d)/N + d * (Σ_{u→v} p(u)·w(u,v)/out(u) + Σ_{dangling u} p(u)/N); ranks sum to 1.
-    Iterates until the L1 change is below ``tol``.
+    Iterates until the L1 change is below ``tol``, and raises if ``max_rounds`` do not reach it.
     """
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -62,5 +80,5 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         delta = nxt.select(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = nxt.drop("_old")
         if delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still changed by {delta} after {max_rounds} rounds")

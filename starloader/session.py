@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -16,18 +17,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables and checkpoints below it, so every executor
-    can read them back after a failure. When the setting is absent (a laptop or a test
-    session) a private temporary folder is registered as the checkpoint folder once.
+    can read them back after a failure. A folder set with ``setCheckpointDir`` counts too.
+    With neither, a session on a ``local`` master gets a private temporary folder; any other
+    master raises, because its executors could not see each other's files.
     """
-    base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    base = sc.getConf().get(CHECKPOINT_CONF, None)
+    if base and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     if not base:
-        current = spark.sparkContext.getCheckpointDir()
-        if current is None:
-            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starloader-"))
-            current = spark.sparkContext.getCheckpointDir()
-        base = current
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        if sc.getCheckpointDir() is None:
+            if re.fullmatch(r"local(\[[^\]]*\])?", sc.master) is None:
+                raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="starloader-"))
+        base = sc.getCheckpointDir()
     return base.rstrip("/")
 
 
