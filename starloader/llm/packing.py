@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloader.llm.words import WordTable, encode_words, load_word_tokenizer, once_per_worker, read_model, split_words
+from starloader.llm.words import WordEncoder, WordTable, once_per_worker, read_model, split_words
 from starloader.session import materialize
 
 PIECES = "array<struct<piece:int,start:bigint,ids:binary>>"
@@ -38,8 +38,7 @@ def token_pieces(spark: SparkSession, docs: DataFrame, tokenizer: str | None = N
     end, step = separator.to_bytes(4, "little"), 4 * capacity
 
     def make() -> WordTable:
-        encoder = load_word_tokenizer(model.value)
-        return WordTable(lambda words: encode_words(encoder, words), {"": b""})
+        return WordTable(WordEncoder(model.value).encode, {"": b""})
 
     @F.arrow_udf(PIECES)
     def cut(texts: pa.Array) -> pa.Array:

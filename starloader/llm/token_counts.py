@@ -14,17 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from starloader.llm.words import WordTable, encode_words, load_word_tokenizer, once_per_worker, read_model, split_words
+from starloader.llm.words import WordEncoder, WordTable, once_per_worker, read_model, split_words
 
 WORD_END = "</w>"
 
 
 def frequent_lengths(model: bytes) -> dict[str, int]:
     """Number of tokens of every word that is a vocabulary entry, in lower case and with a capital."""
-    tokenizer = load_word_tokenizer(model)
-    entries = [w[:-len(WORD_END)] for w in tokenizer.get_vocab() if w.endswith(WORD_END)]
+    encoder = WordEncoder(model)
+    entries = [w[:-len(WORD_END)] for w in encoder.library.get_vocab() if w.endswith(WORD_END)]
     words = sorted({w for e in entries if e.isascii() and e.isalpha() for w in (e, e.capitalize())})
-    return dict(zip(words, (len(ids) // 4 for ids in encode_words(tokenizer, words)))) | {"": 0}
+    return dict(zip(words, (len(ids) // 4 for ids in encoder.encode(words)))) | {"": 0}
 
 
 def token_counter(spark: SparkSession, tokenizer: str | None = None) -> Callable[[Column], Column]:
@@ -38,8 +38,8 @@ def token_counter(spark: SparkSession, tokenizer: str | None = None) -> Callable
     model, frequent = spark.sparkContext.broadcast(data), spark.sparkContext.broadcast(frequent_lengths(data))
 
     def make() -> WordTable:
-        encoder = load_word_tokenizer(model.value)
-        return WordTable(lambda words: [len(ids) // 4 for ids in encode_words(encoder, words)], frequent.value)
+        encoder = WordEncoder(model.value)
+        return WordTable(lambda words: [len(ids) // 4 for ids in encoder.encode(words)], frequent.value)
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 
@@ -66,27 +66,44 @@ def split_words(text: str) -> list[str]:
     return text.split(" ")
 
 
-@lru_cache(maxsize=2)
-def load_word_tokenizer(model: bytes):
-    """A tokenizer that drops white space, from the contents of its JSON file."""
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """The token ids of single words, from the contents of a ``tokenizers`` JSON file.
 
-    tokenizer = Tokenizer.from_buffer(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def encode_words(tokenizer, words: list[str]) -> list[bytes]:
-    """The token ids of each word as little-endian unsigned 32-bit integers.
-
-    The words are encoded as one text, which the tokenizer does much faster than one by one,
-    and the ids dealt out by where their characters lie.
+    The tokenizer must drop white space. Most words are ASCII letters with punctuation behind
+    them. Where the tokenizer lower-cases such words and cuts them only before the punctuation,
+    they go straight to its merges, which takes a third of the time.
     """
-    encoded = tokenizer.encode(" ".join(words), add_special_tokens=False)
-    ids = np.array(encoded.ids, dtype="<u4")
-    at = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(ids))
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    cuts = [0, *np.searchsorted(at, ends).tolist()]
-    data = ids.tobytes()
-    return [data[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
+
+    PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?*&%$#|]*)")
+
+    def __init__(self, model: bytes):
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_buffer(model)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.merge = self.library.model.tokenize
+        self.ends = {"": b""}
+        probes = ["The", "WORDS,", "end.***", "x|"]
+        self.direct = [self._merged(*self.PLAIN.fullmatch(w).groups()) for w in probes] == self._encoded(probes)
+
+    def _merged(self, letters: str, end: str) -> bytes:
+        if end not in self.ends:
+            self.ends[end] = b"".join([t.id.to_bytes(4, "little") for t in self.merge(end)])
+        return b"".join([t.id.to_bytes(4, "little") for t in self.merge(letters.lower())]) + self.ends[end]
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        """Encoded as one text, which is much faster than one by one; the ids are dealt out by where their characters lie."""
+        encoded = self.library.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype="<u4")
+        at = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(ids))
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        cuts = [0, *np.searchsorted(at, ends).tolist()]
+        data = ids.tobytes()
+        return [data[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as little-endian unsigned 32-bit integers."""
+        plain = [self.PLAIN.fullmatch(w) if self.direct and len(w) < 100 else None for w in words]
+        others = iter(self._encoded([w for w, m in zip(words, plain) if m is None]))
+        return [self._merged(*m.groups()) if m else next(others) for m in plain]
