@@ -73,7 +73,7 @@ def reuse_or_mint(
     or a fact table).
     """
     k = known.select(F.col(nk).alias("_nk"), F.col(known_key).alias("_key"))
-    joined = rows.join(k, rows[nk] == k["_nk"], "left")
+    joined = materialize(rows.join(k, rows[nk] == k["_nk"], "left"), "keyed")  # the look-up runs once
     matched = joined.where(F.col("_key").isNotNull()).select(*rows.columns, F.col("_key").alias(name))
     unmatched = joined.where(F.col("_key").isNull()).select(*rows.columns)
     minted = assign_keys(unmatched, nk, name, start=after)

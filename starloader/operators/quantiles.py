@@ -1,10 +1,7 @@
-"""Exact quantiles per group without sorting a whole group in one task.
+"""Exact quantiles per group without sorting a group's rows.
 
-``percentile_disc``-style aggregates hold every value of a group in one task. Here a
-bounded-memory sketch (``percentile_approx``) first brackets each target rank in a narrow
-value band; one counting pass checks the bracket; only the rows inside the band are then
-sorted, per group. If a bracket check fails the band widens to the group's whole range,
-so the answer is exact either way.
+Rows are first counted per (group, value), which combines before the shuffle however many rows a
+group has. Running sums over the distinct values then give every rank.
 """
 
 from __future__ import annotations
@@ -12,50 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 100_000
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on ``key`` with NULL equal to NULL (a NULL group is a group too)."""
-    r = right.withColumnRenamed(key, "_rkey")
-    return left.join(r, left[key].eqNullSafe(r["_rkey"]), how).drop("_rkey")
-
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, float]) -> DataFrame:
     """Per ``group``: ``n`` and, for each name → p, the smallest value v with at least p·n values ≤ v.
 
-    NULL values are ignored. Groups with no values are absent.
+    NULL values are ignored. Groups with no values are absent; NULL is a group too.
     """
-    rows = df.select(group, value).where(F.col(value).isNotNull())
-    eps = 2.0 / ACCURACY
-    aggs = [F.count(F.lit(1)).alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max")]
-    for name, p in probs.items():
-        aggs.append(F.percentile_approx(value, max(p - eps, 0.0), ACCURACY).alias(f"_lo_{name}"))
-        aggs.append(F.percentile_approx(value, min(p + eps, 1.0), ACCURACY).alias(f"_hi_{name}"))
-    stats = rows.groupBy(group).agg(*aggs)
-    for name, p in probs.items():
-        # Target rank k = ceil(p * n), at least 1.
-        stats = stats.withColumn(f"_k_{name}", F.greatest(F.ceil(F.col("n") * F.lit(p) - F.lit(1e-9)), F.lit(1)))
-
-    out = stats.select(group, "n")
-    for name in probs:
-        lo, hi, k = f"_lo_{name}", f"_hi_{name}", f"_k_{name}"
-        bounds = stats.select(group, lo, hi, k, "_min", "_max")
-        counted = _join_null_safe(rows, bounds, group).groupBy(group, lo, hi, k, "_min", "_max").agg(
-            F.count_if(F.col(value) < F.col(lo)).alias("_below"),
-            F.count_if(F.col(value) <= F.col(hi)).alias("_upto"),
-        )
-        ok = (F.col("_below") < F.col(k)) & (F.col("_upto") >= F.col(k))
-        band = counted.select(
-            group, k,
-            F.when(ok, F.col(lo)).otherwise(F.col("_min")).alias("_blo"),
-            F.when(ok, F.col(hi)).otherwise(F.col("_max")).alias("_bhi"),
-            F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_skip"),
-        )
-        inside = _join_null_safe(rows, band, group).where((F.col(value) >= F.col("_blo")) & (F.col(value) <= F.col("_bhi")))
-        w = Window.partitionBy(group).orderBy(value)
-        picked = inside.withColumn("_r", F.row_number().over(w)).where(
-            F.col("_skip") + F.col("_r") == F.col(k)
-        ).select(group, F.col(value).alias(name))
-        out = _join_null_safe(out, picked, group, "left")
-    return out
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    up_to = Window.partitionBy(group).orderBy(value)
+    ranked = counts.select(group, value, "_rows", F.sum("_rows").over(up_to).alias("_upto"),
+                           F.sum("_rows").over(Window.partitionBy(group)).alias("_n"))
+    # Rank of each quantile: ceil(p * n), at least 1.
+    ranks = {name: F.greatest(F.ceil(F.col("_n") * F.lit(p) - F.lit(1e-9)), F.lit(1)) for name, p in probs.items()}
+    return ranked.groupBy(group).agg(F.sum("_rows").alias("n"), *[
+        F.min(F.when(F.col("_upto") >= rank, F.col(value))).alias(name) for name, rank in ranks.items()])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starloader.functions.compare import changed_null_safe
 from starloader.model import DimensionSpec
 from starloader.operators.keys import assign_keys, assign_sequence, max_key
+from starloader.session import materialize
 
 
 def current(dim: DataFrame) -> DataFrame:
@@ -55,11 +56,12 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: s
         .when(has_s & has_d & changed_null_safe("s", "d", attrs), F.lit("changed"))
         .otherwise(F.lit("same"))
     )
-    compared = joined.select(
+    # Written once: the rows kept, closed, opened and numbered below all come from this one join.
+    compared = materialize(joined.select(
         kind.alias("_kind"),
         *[F.col(f"s.{c}").alias(f"s_{c}") for c in [sk, nk, *attrs]],
         *[F.col(f"d.{c}").alias(f"d_{c}") for c in spec.columns],
-    )
+    ), f"{spec.nk}-compared")
 
     def from_dim(end, is_current):
         cols = [F.col(f"d_{c}").alias(c) for c in spec.columns[:-2]]

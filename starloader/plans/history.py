@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from hashlib import md5
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starloader.operators.dedupe import exact_duplicates, keep_latest, key_viola
 from starloader.operators.keys import assign_sequence
 from starloader.operators.scd2 import scd2_history
 from starloader.plans.extracts import inventory_unique, rentals_latest, snapshot_rows
-from starloader.session import materialize, new_work_dir, ntz
+from starloader.session import materialize, new_work_dir, ntz, shared_dir, ts_text
 from starloader.sources.tables import batch_times, read_table
 
 
@@ -208,27 +210,30 @@ def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changed_since(df: DataFrame, col: str, mark) -> DataFrame:
-    """Rows whose ``col`` is strictly greater than the high-water ``mark`` (pushed into the scan)."""
-    return df.where(F.col(col) > mark)
+    """Rows whose ``col`` is strictly greater than the high-water ``mark`` (pushed into the scan); all rows if it is None."""
+    return df if mark is None else df.where(F.col(col) > ntz(ts_text(mark)))
 
 
-def incremental_since_mark(spark: SparkSession, folder: str, cutoff: str = "2024-07-01 02:00:00",
+def incremental_since_mark(spark: SparkSession, folder: str, cutoff: str | None = "2024-07-01 02:00:00",
                            marks: str | None = None) -> DataFrame:
-    """Rental rows changed since the last high-water mark of last_update; records the next mark.
+    """Rental rows changed since a high-water mark of last_update; records the next mark.
 
-    ``marks`` is a folder in shared storage holding the marks of earlier runs. When it
-    holds one, the latest is the starting mark; otherwise the mark is the greatest
-    last_update of rows extracted at or before ``cutoff`` (the state after the last run).
-    The next mark, the greatest last_update of all rows, is appended for the following run.
+    With ``cutoff``, the mark is the greatest last_update of rows extracted at or before it.
+    Without (``cutoff=None``), it is the latest one recorded, so a run goes on where the one before
+    stopped. If there is no such mark, all rows are read. The next mark, the greatest last_update of
+    all rows, is added to ``marks``, by default a fixed place for ``folder`` in shared storage.
     """
     rental = read_table(spark, folder, "rental")
-    marks = marks or f"{new_work_dir(spark, 'marks')}/rental_last_update"
-    try:
-        mark = spark.read.parquet(marks).orderBy(F.col("recorded_at").desc()).select("mark").limit(1).scalar()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        mark = rental.where(F.col("extract_ts") <= ntz(cutoff)).select(F.max("last_update")).scalar()
+    marks = marks or f"{shared_dir(spark)}/starloader/marks/{md5(folder.encode()).hexdigest()}/rental_last_update"
+    if cutoff is not None:
+        mark = rental.where(F.col("extract_ts") <= ntz(cutoff)).agg(F.max("last_update")).first()[0]
+    else:
+        try:
+            mark = spark.read.parquet(marks).agg(F.max_by("mark", "recorded_at")).first()[0]
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            mark = None
     rows = materialize(changed_since(rental, "last_update", mark), "incremental")
     next_mark = rental.select(F.max("last_update").alias("mark"), F.current_timestamp().alias("recorded_at"))
     next_mark.write.mode("append").parquet(marks)
@@ -264,7 +269,7 @@ def upsert_latest_rentals(spark: SparkSession, folder: str, location: str | None
         else:
             rows = keep_latest(batch, ["rental_id"], ["last_update", "_batch"])
         changed = materialize(rows, "rentals-upsert-blocks")
-        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        changed.hint("rebalance", "nk_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "nk_block").parquet(target)
         written = True
     return spark.read.parquet(target).select(*cols)

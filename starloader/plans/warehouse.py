@@ -171,7 +171,8 @@ class Warehouse:
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         name = self.table_name(layer, table)
         if table in FACT_KEYS:
-            df = df.withColumn("nk_block", self.block(FACT_KEYS[table]))
+            # Rows of a block meet in a few tasks of bounded size, so a batch adds few files to each block.
+            df = df.withColumn("nk_block", self.block(FACT_KEYS[table])).hint("rebalance", "nk_block")
         self.conform(name, df).write.insertInto(name)
         self.spark.catalog.refreshTable(name)
         self._written(name)

@@ -71,3 +71,14 @@ def test_load_date_is_midnight(spark):
 
     df = spark.createDataFrame([(dt.datetime(2024, 2, 1, 12, 30),)], "t timestamp_ntz")
     assert df.select(load_date(F.col("t"))).first()[0] == dt.datetime(2024, 2, 1)
+
+
+def test_final_line_breaks_do_not_convert(spark):
+    assert _one(spark, ["2\n", "2"], parse_bigint) == [None, 2]
+    assert _one(spark, ["0.99\n", "0.99"], lambda c: parse_decimal(c, 5, 2)) == [None, Decimal("0.99")]
+    assert _one(spark, ["2005-05-25\n"], parse_timestamp) == [None]
+
+
+def test_digits_past_the_scale_must_be_zeros(spark):
+    got = _one(spark, ["0.99000000001", "0.990000000000000", "5.", "5"], lambda c: parse_decimal(c, 5, 2))
+    assert got == [None, Decimal("0.99"), Decimal("5.00"), Decimal("5.00")]

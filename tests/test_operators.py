@@ -7,11 +7,12 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from starloader.model import DIM_CUSTOMER
 from starloader.operators.dedupe import exact_duplicates, keep_latest, key_violations
-from starloader.operators.graph import bipartite_components, weighted_pagerank
+from starloader.operators.graph import bipartite_components, connected_components, weighted_pagerank
 from starloader.operators.keys import assign_keys, assign_sequence
 from starloader.operators.ordering import previous_in_group
 from starloader.operators.quantiles import exact_quantiles
@@ -188,3 +189,16 @@ def test_not_in_follows_three_valued_logic(spark):
     assert not_in(left, with_null, "k").count() == 0
     sql = spark.sql("SELECT k FROM {l} WHERE k NOT IN (SELECT k FROM {r})", l=left, r=right)
     assert sorted(r.k for r in sql.collect()) == [1, 3]
+
+
+def test_connected_components_of_a_long_chain_and_loops(spark):
+    links = [(i, i + 1) for i in range(300)] + [(900, 905), (905, 901), (700, 700), (None, 3)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
+    assert got == {i: 0 for i in range(301)} | {900: 900, 901: 900, 905: 900, 700: 700}
+
+
+def test_pagerank_raises_when_it_does_not_converge(spark):
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "node long")
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0)], "src long, dst long, weight double")
+    with pytest.raises(RuntimeError):
+        weighted_pagerank(nodes, edges, max_rounds=1)

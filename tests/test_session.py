@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from starloader.session import shared_dir
 
 
@@ -14,9 +16,10 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self, value):
+    def __init__(self, value, master="local[2]"):
         self.conf = _Conf(value)
         self.checkpoint = None
+        self.master = master
 
     def getConf(self):
         return self.conf
@@ -29,8 +32,8 @@ class _Context:
 
 
 class _Session:
-    def __init__(self, value):
-        self.sparkContext = _Context(value)
+    def __init__(self, value, master="local[2]"):
+        self.sparkContext = _Context(value, master)
 
 
 def test_named_folder_is_used_and_registered():
@@ -43,3 +46,9 @@ def test_unset_folder_falls_back_to_one_private_folder():
     s = _Session(None)
     first = shared_dir(s)
     assert first.startswith("file:") and shared_dir(s) == first
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    for master in ("spark://host:7077", "local-cluster[2,1,1024]", "yarn"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_dir(_Session(None, master))

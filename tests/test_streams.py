@@ -43,8 +43,10 @@ def test_incremental_mark_resumes_from_the_stored_mark(spark, tiny):
 
     marks = f"{new_work_dir(spark, 'marks-test')}/m"
     first = history.incremental_since_mark(spark, tiny, marks=marks).count()
-    second = history.incremental_since_mark(spark, tiny, marks=marks).count()
+    second = history.incremental_since_mark(spark, tiny, cutoff=None, marks=marks).count()
     assert first > 0 and second == 0
+    everything = history.incremental_since_mark(spark, tiny, cutoff=None, marks=f"{marks}-none").count()
+    assert everything == read_table(spark, tiny, "rental").count()
 
 
 def test_upsert_with_small_blocks_gives_the_same_table(spark, tiny):
