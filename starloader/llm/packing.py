@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloader.llm.words import WordEncoder, WordTable, once_per_worker, read_model, split_words
 from starloader.session import materialize
@@ -102,14 +101,16 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_sequences: int = 1024, ta
     tasks = max(1, math.ceil(total / task_tokens))
     order = F.xxhash64(*pieces.columns)
     dealt = pieces.repartition(tasks).sortWithinPartitions(order, *pieces.columns)
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<sequence_id:bigint,offset:bigint>")
+    def place(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bins, base = OpenSequences(capacity, open_sequences), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            placed = [bins.place(n) for n in batch.column("length").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([base + n for n, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())],
-                names=[*batch.schema.names, "sequence_id", "offset"])
-
-    return dealt.mapInArrow(place, schema)
+        for batch in lengths:
+            placed = [bins.place(n) for n in batch.to_pylist()]
+            yield pa.StructArray.from_arrays(
+                [pa.array([base + n for n, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())],
+                names=["sequence_id", "offset"])
+
+    # Only the lengths go to Python; the other columns, such as the ids, wait in the JVM.
+    placed = dealt.select(F.struct(*pieces.columns).alias("piece"), place.asNondeterministic()("length").alias("place"))
+    return placed.select("piece.*", "place.*")
