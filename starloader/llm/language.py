@@ -154,8 +154,10 @@ def train_language(docs: DataFrame, max_rows: int = 2000, max_chars: int = 20_00
     At most ``max_rows`` documents of up to ``max_chars`` characters are used, those with the
     smallest hash of their id, so the driver holds a bounded sample.
     """
-    rows = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars)).select("doc_id", "text", "lang").orderBy(
-        F.xxhash64("doc_id"), "doc_id", "text").limit(max_rows).collect()
+    usable = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    chosen = usable.select("doc_id").distinct().orderBy(*order).limit(max_rows)  # ids first, as each task sends its own first rows
+    rows = usable.join(F.broadcast(chosen), "doc_id").orderBy(*order, "text").limit(max_rows).select("text", "lang").collect()
     return fit([r.text.encode() for r in rows], [r.lang for r in rows])
 
 
