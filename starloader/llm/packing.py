@@ -37,10 +37,11 @@ def token_pieces(spark: SparkSession, docs: DataFrame, tokenizer: str | None = N
     end, step = separator.to_bytes(4, "little"), 4 * capacity
 
     def make() -> WordTable:
-        return WordTable(WordEncoder(model.value).encode, {"": b""})
+        return WordTable(WordEncoder(model.value).encode, {"": b""}, budget=40_000_000)
 
     @F.arrow_udf(PIECES)
     def cut(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # Arrow keeps what the last batch freed, beside the table of words
         table = once_per_worker(("ids", key), make)
         out = []
         for text in texts:
