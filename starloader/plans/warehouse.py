@@ -20,6 +20,7 @@ import re
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,17 +73,20 @@ def together(*steps: Callable[[], None]) -> None:
 
 
 class Warehouse:
-    """Catalog tables of one warehouse, rooted at a folder in shared storage."""
+    """Catalog tables of one warehouse, rooted at a folder in shared storage.
+
+    Every table write of a load runs inside ``around_write(table)``, a context manager.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None,
-                 on_write: Callable[[str], None] | None = None, block_size: int = BLOCK_SIZE,
+                 around_write: Callable[[str], AbstractContextManager] = nullcontext, block_size: int = BLOCK_SIZE,
                  dim_buckets: int | None = None):
         self.spark = spark
         self.block_size = block_size
         self.dim_buckets = dim_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.root = root or new_work_dir(spark, "warehouse")
         self.name = name or f"wh_{uuid.uuid4().hex[:10]}"
-        self.on_write = on_write
+        self.around_write = around_write
         self.ddl: dict[str, str] = {}
 
     def table_name(self, layer: str, table: str) -> str:
@@ -147,10 +151,10 @@ class Warehouse:
         """Write ``df`` as the table's new contents; readers of the old contents are unaffected."""
         name = self.table_name(layer, table)
         location = self._fresh_location(layer, table)
-        self._write_version(layer, table, self.conform(name, df), location)
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(name)
-        self._written(name)
+        with self.around_write(table):
+            self._write_version(layer, table, self.conform(name, df), location)
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(name)
 
     def block(self, nk) -> Column:
         """The partition block of a fact's natural key."""
@@ -173,13 +177,9 @@ class Warehouse:
         if table in FACT_KEYS:
             # Rows of a block meet in a few tasks of bounded size, so a batch adds few files to each block.
             df = df.withColumn("nk_block", self.block(FACT_KEYS[table])).hint("rebalance", "nk_block")
-        self.conform(name, df).write.insertInto(name)
-        self.spark.catalog.refreshTable(name)
-        self._written(name)
-
-    def _written(self, name: str) -> None:
-        if self.on_write is not None:
-            self.on_write(name)
+        with self.around_write(table):
+            self.conform(name, df).write.insertInto(name)
+            self.spark.catalog.refreshTable(name)
 
     def counts(self) -> DataFrame:
         """row_count and current_rows (is_current for dimensions) of the four warehouse tables."""

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -219,40 +222,65 @@ def warehouse_rerun_noop(spark: SparkSession, folder: str, rerun_ts: str = "2025
 
 
 class StopLoad(RuntimeError):
-    """Raised by a write hook to simulate a job stopping after a table write."""
+    """A load was made to stop."""
 
 
-def load_with_restart(spark: SparkSession, folder: str, stop_at_write: int) -> Warehouse:
-    """Load every batch, stop after the ``stop_at_write``-th table write, restart that batch.
+class StopAfter:
+    """Stops a load after the ``nth`` write of ``table``, as if the process had ended there.
+
+    Writes under way in other threads are cancelled, and none starts until ``resume``.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, nth: int):
+        self.context, self.tag = spark.sparkContext, f"load-{uuid.uuid4().hex}"
+        self.table, self.left = table, nth
+        self.stopped, self.lock = False, threading.Lock()
+
+    @contextmanager
+    def __call__(self, table: str) -> Iterator[None]:
+        if self.stopped:
+            raise StopLoad(f"{table} not written")
+        self.context.addJobTag(self.tag)
+        try:
+            yield
+        finally:
+            self.context.removeJobTag(self.tag)
+        if table == self.table:
+            with self.lock:
+                self.left -= 1
+                self.stopped = self.left == 0
+            if self.stopped:
+                self.context.cancelJobsWithTag(self.tag)
+                raise StopLoad(f"stopped after {table}")
+
+    def resume(self) -> None:
+        self.stopped = False
+
+
+def load_with_restart(spark: SparkSession, folder: str, table: str, nth: int) -> Warehouse:
+    """Load every batch, stop after the ``nth`` write of ``table``, restart that batch.
 
     The restart reruns the interrupted batch from its start with the same run_ts and then
-    finishes the remaining batches.
+    finishes the remaining batches. Raises if ``table`` is written less often than that.
     """
     sources = read_sources(spark, folder)
     inventory = read_table(spark, folder, "inventory")
-    times = source_batches(sources, ALL_TABLES)
-    state = {"writes": 0, "armed": True}
-    lock = threading.Lock()
-
-    def hook(_name: str) -> None:
-        with lock:
-            state["writes"] += 1
-            stop = state["armed"] and state["writes"] == stop_at_write
-            if stop:
-                state["armed"] = False
-        if stop:
-            raise StopLoad(f"stopped after write {stop_at_write}")
-
-    wh = Warehouse(spark, on_write=hook).create()
-    for ts in times:
+    stop = StopAfter(spark, table, nth)
+    wh = Warehouse(spark, around_write=stop).create()
+    for ts in source_batches(sources, ALL_TABLES):
         batch = {t: in_batch(sources[t], ts).drop("extract_ts") for t in ALL_TABLES}
         try:
             load_batch(wh, batch, ts_text(ts), inventory)
-        except StopLoad:
+        except Exception:
+            if not stop.stopped:
+                raise
+            stop.resume()
             load_batch(wh, batch, ts_text(ts), inventory)
+    if stop.left > 0:
+        raise ValueError(f"{table} was written fewer than {nth} times")
     return wh
 
 
-def warehouse_restart_resume(spark: SparkSession, folder: str, stop_at_write: int = 30) -> DataFrame:
+def warehouse_restart_resume(spark: SparkSession, folder: str, table: str = "fact_rental", nth: int = 3) -> DataFrame:
     """Counts of a load that stopped after one table write and restarted from that batch."""
-    return load_with_restart(spark, folder, stop_at_write).counts()
+    return load_with_restart(spark, folder, table, nth).counts()

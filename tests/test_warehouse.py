@@ -93,10 +93,11 @@ def test_rerun_changes_nothing(spark, tiny):
     assert all(r.rows_added == 0 and r.rows_removed == 0 and r.rows_before == r.rows_after for r in out)
 
 
-@pytest.mark.parametrize("stop_at", [3, 17])
-def test_restart_after_any_write_reaches_the_same_tables(spark, tiny, loaded, stop_at):
+@pytest.mark.parametrize("table, nth", [
+    ("fact_rental", 2), ("dim_customer", 2), ("rental_stage", 2), ("fact_payment", 3), ("film", 1)])
+def test_restart_after_any_write_reaches_the_same_tables(spark, tiny, loaded, table, nth):
     _, t, _ = loaded
-    wh = warehouse_jobs.load_with_restart(spark, tiny, stop_at)
+    wh = warehouse_jobs.load_with_restart(spark, tiny, table, nth)
     for name in t:
         got = wh.read("dwh", name).toPandas()
         keys = [c for c in got.columns if c.endswith("_sk")]
