@@ -14,9 +14,9 @@ that of its words, each with the spaces before it. A worker encodes each word on
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ class PrefixEncoder:
         for i in own:
             self.automaton.add_word(self.pieces[i], i)
         self.automaton.make_automaton()
+        self.decimal = [str(i) for i in range(len(self.pieces))]
         self.compatible: dict[int, bool] = {}
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -52,43 +53,40 @@ class PrefixEncoder:
         # The line end keeps the text apart from the space that the library puts before it.
         return self.library.encode(f"\n{self.pieces[left]}{self.pieces[right]}")[2:] == [left, right]
 
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of ``word``, in which spaces are written as the vocabulary writes them."""
+    def encode_words(self, words: list[str]) -> list[str]:
+        """The ids of each word in decimal, joined by spaces. The words come without the first space before them."""
+        if len(self.compatible) > 1_000_000:
+            self.compatible.clear()
+        # One pass over all words: no entry of the vocabulary holds a line end, so none crosses from word to word.
+        text = "".join([f"\n{SPACE}{word}" for word in words])
         # The last token of each prefix; None where a character is in no token, which merges with nothing.
-        last: list[int | None] = [None] * len(word)
+        last: list[int | None] = [None] * len(text)
         known, length, count = self.compatible, self.length, len(self.pieces)
-        for end, piece in self.automaton.iter(word):
+        for end, piece in self.automaton.iter(text):
             if last[end] is None:
-                before = end - length[piece]
-                if before < 0 or (left := last[before]) is None:
-                    last[end] = piece
-                    continue
-                pair = left * count + piece
-                fits = known.get(pair)
-                if fits is None:
-                    fits = known[pair] = self._stay_apart(left, piece)
-                if fits:
-                    last[end] = piece
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            piece = last[end]
-            if piece is None:
-                ids.extend(self.byte[b] for b in reversed(word[end].encode()))
-                end -= 1
-            else:
-                ids.append(piece)
-                end -= length[piece]
-        return ids[::-1]
-
-    def encode_words(self, words: list[str]) -> list[tuple[array, str]]:
-        """For each word, without the first space before it: its ids, and the ids as text."""
-        if len(self.compatible) > 1_000_000:
-            self.compatible.clear()
-        out = []
-        for word in words:
-            ids = self.encode_word(SPACE + word)
-            out.append((array("i", ids), " ".join(map(str, ids))))
-        return out
+                left = last[end - length[piece]]
+                if left is not None:
+                    pair = left * count + piece
+                    fits = known.get(pair)
+                    if fits is None:
+                        fits = known[pair] = self._stay_apart(left, piece)
+                    if not fits:
+                        continue
+                last[end] = piece
+        out, end = [], len(text) - 1
+        for word in reversed(words):
+            start, ids = end - len(word) - 1, []
+            while end > start:
+                piece = last[end]
+                if piece is None:
+                    ids.extend([self.byte[b] for b in reversed(text[end].encode())])
+                    end -= 1
+                else:
+                    ids.append(piece)
+                    end -= length[piece]
+            out.append(" ".join([self.decimal[i] for i in reversed(ids)]))
+            end -= 1
+        return out[::-1]
 
 
 def split_spaced(text: str) -> list[str]:
@@ -98,21 +96,23 @@ def split_spaced(text: str) -> list[str]:
     return [m[1:] for m in re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE))]
 
 
+def id_array(ids: str) -> np.ndarray:
+    """Ids from their decimal form."""
+    return np.fromstring(ids, dtype=np.int32, sep=" ")
+
+
 class PieceCoder:
     """Encodes and decodes whole texts exactly as the library does, with an end id and no start id."""
 
     def __init__(self, model: bytes):
         self.encoder = PrefixEncoder(model)
         self.library = self.encoder.library
-        self.words = WordTable(self.encoder.encode_words, budget=40_000_000)
+        self.words = WordTable(self.encoder.encode_words, budget=80_000_000)
 
-    def encode(self, text: str | None) -> tuple[array, str]:
-        """The ids of ``text``, and the same ids in decimal joined by spaces. NULL and empty texts have the end id alone."""
+    def encode(self, text: str | None) -> str:
+        """The ids of ``text`` in decimal, joined by spaces. NULL and empty texts have the end id alone."""
         found = self.words.look_up(split_spaced(text)) if text else []
-        end = self.library.eos_id()
-        ids = array("i", b"".join([w for w, _ in found]))
-        ids.append(end)
-        return ids, " ".join([*(s for _, s in found), str(end)])
+        return " ".join([*found, str(self.library.eos_id())])
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
@@ -135,7 +135,7 @@ def piece_functions(spark: SparkSession, model: str | None = None) -> tuple[Call
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array((coder().encode(t.as_py())[0].tolist() for t in texts), pa.list_(pa.int32()))
+        return pa.array((id_array(coder().encode(t.as_py())) for t in texts), pa.list_(pa.int32()))
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from starloader.llm.exact_dedup import exact_duplicates
 from starloader.llm.language import language_function, train_language
 from starloader.llm.line_dedup import drop_repeated_lines
 from starloader.llm.packing import pack, token_pieces
-from starloader.llm.piece_codec import worker_coder
+from starloader.llm.piece_codec import id_array, worker_coder
 from starloader.llm.quality import quality_function, train_quality
 from starloader.llm.simhash import near_duplicate_groups
 from starloader.llm.token_counts import token_counter
@@ -86,8 +86,9 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     def digest(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
-            ids, id_text = coder().encode(text.as_py())
-            rows.append((len(ids), sha256(id_text.encode()).hexdigest(), sha256(coder().decode(ids.tolist()).encode()).hexdigest()))
+            id_text = coder().encode(text.as_py())
+            ids = id_array(id_text).tolist()
+            rows.append((len(ids), sha256(id_text.encode()).hexdigest(), sha256(coder().decode(ids).encode()).hexdigest()))
         columns = list(zip(*rows)) or [[], [], []]
         return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
                                            pa.array(columns[2], pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
