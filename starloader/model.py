@@ -66,6 +66,8 @@ SOURCE_FILES = {"customer": "patron", "film": "film", "rental": "rental", "payme
 CUSTOMER_ATTRS = [
     "store_id", "first_name", "last_name", "email", "address_id", "active", "create_date",
 ]
+# What identifies or locates a person.
+CUSTOMER_PERSONAL = ["first_name", "last_name", "email", "address_id"]
 FILM_ATTRS = [
     "title", "description", "release_year", "language_id", "original_language_id",
     "rental_duration", "rental_rate", "length", "replacement_cost", "rating", "special_features",

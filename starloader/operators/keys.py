@@ -66,14 +66,15 @@ def max_key(df: DataFrame, key: str) -> Column:
 
 def reuse_or_mint(
     rows: DataFrame, known: DataFrame, nk: str, known_key: str, name: str, after: Column | int,
+    copies: list[str] | None = None,
 ) -> DataFrame:
     """Key ``rows``: reuse ``known``'s key for a known ``nk``, else mint distinct keys after ``after``.
 
     ``known`` must hold at most one row per ``nk`` (e.g. the current dimension versions,
-    or a fact table).
+    or a fact table). The folder of the looked-up rows is added to ``copies``.
     """
     k = known.select(F.col(nk).alias("_nk"), F.col(known_key).alias("_key"))
-    joined = materialize(rows.join(k, rows[nk] == k["_nk"], "left"), "keyed")  # the look-up runs once
+    joined = materialize(rows.join(k, rows[nk] == k["_nk"], "left"), "keyed", copies)  # the look-up runs once
     matched = joined.where(F.col("_key").isNotNull()).select(*rows.columns, F.col("_key").alias(name))
     unmatched = joined.where(F.col("_key").isNull()).select(*rows.columns)
     minted = assign_keys(unmatched, nk, name, start=after)

@@ -34,13 +34,16 @@ def check_run_ts(dim: DataFrame, run_ts: str) -> None:
         raise ValueError(f"run_ts {run_ts} is earlier than the latest start_date {latest}")
 
 
-def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: str) -> DataFrame:
+def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: str,
+               copies: list[str] | None = None) -> DataFrame:
     """Next state of ``dim`` after loading ``staged`` (one row per natural key) at ``run_ts``.
 
     - new member: opens a version with the staged surrogate key;
     - changed member (any tracked attribute differs, NULL equal to NULL): the current
       version closes at ``run_ts`` and a successor opens with a fresh key;
     - unchanged or absent member: nothing changes.
+
+    The folder of the compared rows is added to ``copies``.
     """
     nk, sk, attrs = spec.nk, spec.sk, spec.attrs
     ts = F.lit(run_ts).cast("timestamp_ntz")
@@ -61,7 +64,7 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: s
         kind.alias("_kind"),
         *[F.col(f"s.{c}").alias(f"s_{c}") for c in [sk, nk, *attrs]],
         *[F.col(f"d.{c}").alias(f"d_{c}") for c in spec.columns],
-    ), f"{spec.nk}-compared")
+    ), f"{spec.nk}-compared", copies)
 
     def from_dim(end, is_current):
         cols = [F.col(f"d_{c}").alias(c) for c in spec.columns[:-2]]

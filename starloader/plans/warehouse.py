@@ -3,7 +3,9 @@
 Tables live in three catalog databases (raw, stage, dwh) whose data sit below one root
 folder in shared storage. A replaced table is written to a fresh folder and the table is
 pointed at it with ``ALTER TABLE … SET LOCATION``, so a job can read a table's previous
-state while writing its next one. Facts are appended with ``insertInto``.
+state while writing its next one. When a batch has loaded, the replaced versions and the
+intermediate copies are removed. Facts are appended by column name, so a column left out takes
+its default.
 
 Every write goes through ``Warehouse.replace`` or ``Warehouse.append``; a batch can be
 rerun from its start after a failure at any write and reaches the same state, because
@@ -43,7 +45,7 @@ from starloader.operators.dedupe import keep_latest
 from starloader.operators.facts import lookup, orphaned, unseen
 from starloader.operators.keys import max_key, reuse_or_mint
 from starloader.operators.scd2 import check_run_ts, current, scd2_merge
-from starloader.session import new_work_dir, ts_text
+from starloader.session import new_work_dir, remove_folder, ts_text
 from starloader.sources.tables import batch_times, in_batch
 
 ALL_TABLES = ("customer", "film", "rental", "payment")
@@ -88,6 +90,8 @@ class Warehouse:
         self.name = name or f"wh_{uuid.uuid4().hex[:10]}"
         self.around_write = around_write
         self.ddl: dict[str, str] = {}
+        self.live: dict[str, str] = {}  # the folder of each table's contents, where this object wrote them
+        self.unused: list[str] = []  # folders this object made that no table needs
 
     def table_name(self, layer: str, table: str) -> str:
         return f"{self.name}_{layer}.{table}"
@@ -112,7 +116,9 @@ class Warehouse:
                 parts = " PARTITIONED BY (nk_block)" if table in FACT_KEYS else ""
                 if table in DIM_KEYS:
                     parts = f" CLUSTERED BY ({DIM_KEYS[table]}) INTO {self.dim_buckets} BUCKETS"
-                self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{parts} LOCATION '{location}'")
+                columns = ddl.replace("load_datetime TIMESTAMP_NTZ", "load_datetime TIMESTAMP_NTZ DEFAULT localtimestamp()")
+                self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{location}'")
+                self.live[name] = location
 
         for (layer, table), ddl in tables.items():
             self.ddl[self.table_name(layer, table)] = ddl
@@ -148,14 +154,28 @@ class Warehouse:
             (F.col(c) if c in have else F.lit(None)).cast(t).alias(c) for c, t in self._fields(name)])
 
     def replace(self, layer: str, table: str, df: DataFrame) -> None:
-        """Write ``df`` as the table's new contents; readers of the old contents are unaffected."""
+        """Write ``df`` as the table's new contents. The old contents stay readable until ``clean``."""
         name = self.table_name(layer, table)
         location = self._fresh_location(layer, table)
         with self.around_write(table):
+            self.unused.append(location)
             self._write_version(layer, table, self.conform(name, df), location)
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            self.unused.remove(location)
+            if name in self.live:
+                self.unused.append(self.live[name])
+            self.live[name] = location
             self.spark.catalog.refreshTable(name)
 
+    def clean(self) -> None:
+        """Remove replaced table versions, unfinished writes and intermediate copies.
+
+        Only folders that this object made are removed. DataFrames that still read an earlier
+        version of a table fail afterwards.
+        """
+        while self.unused:
+            remove_folder(self.spark, self.unused.pop())
+
     def block(self, nk) -> Column:
         """The partition block of a fact's natural key."""
         return F.floor(F.col(nk) / F.lit(self.block_size)).cast("bigint")
@@ -173,12 +193,16 @@ class Warehouse:
         return fact.where(F.col("nk_block").between(lo // self.block_size, hi // self.block_size))
 
     def append(self, layer: str, table: str, df: DataFrame) -> None:
+        """Add ``df`` to the table; columns that it lacks take their defaults."""
         name = self.table_name(layer, table)
         if table in FACT_KEYS:
             # Rows of a block meet in a few tasks of bounded size, so a batch adds few files to each block.
             df = df.withColumn("nk_block", self.block(FACT_KEYS[table])).hint("rebalance", "nk_block")
+        fields = [(c, t) for c, t in self._fields(name) if c in df.columns]
+        names = ", ".join(c for c, _ in fields)
+        rows = df.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
         with self.around_write(table):
-            self.conform(name, df).write.insertInto(name)
+            self.spark.sql(f"INSERT INTO {name} ({names}) SELECT {names} FROM {{rows}}", rows=rows)
             self.spark.catalog.refreshTable(name)
 
     def counts(self) -> DataFrame:
@@ -198,7 +222,8 @@ class Warehouse:
         return out
 
 
-def stage_rows(raw: DataFrame, spec: StageSpec, known: DataFrame, known_key: str, after: int) -> DataFrame:
+def stage_rows(raw: DataFrame, spec: StageSpec, known: DataFrame, known_key: str, after: int,
+               copies: list[str] | None = None) -> DataFrame:
     """Key one raw batch: one row per natural key, NULL keys rejected, keys reused or minted.
 
     The kept row has the greatest last_update, then the greatest other columns (NULL
@@ -210,7 +235,7 @@ def stage_rows(raw: DataFrame, spec: StageSpec, known: DataFrame, known_key: str
         else (F.col(c).cast(spec.widen[c]).alias(c) if c in spec.widen else F.col(c))
         for c in spec.columns
     ])
-    keyed = reuse_or_mint(typed, known, spec.nk, known_key, spec.stage_sk, after)
+    keyed = reuse_or_mint(typed, known, spec.nk, known_key, spec.stage_sk, after, copies)
     return keyed.select(*spec.stage_columns)
 
 
@@ -229,7 +254,7 @@ def _check_inputs(batch: dict[str, DataFrame], tables: tuple[str, ...], inventor
 def stage_dimension(wh: Warehouse, spec: DimensionSpec) -> None:
     dim = wh.read("dwh", spec.name)
     raw = wh.read("raw", spec.stage.table)
-    staged = stage_rows(raw, spec.stage, current(dim), spec.sk, max_key(dim, spec.sk))
+    staged = stage_rows(raw, spec.stage, current(dim), spec.sk, max_key(dim, spec.sk), wh.unused)
     wh.replace("stage", f"{spec.stage.table}_stage", staged)
 
 
@@ -237,14 +262,14 @@ def stage_fact(wh: Warehouse, table: str, fact: str, fact_key: str) -> None:
     spec = STAGES[table]
     raw = wh.read("raw", table)
     known = wh.facts_for(fact, raw, spec.nk)
-    staged = stage_rows(raw, spec, known, fact_key, max_key(wh.read("dwh", fact), fact_key))
+    staged = stage_rows(raw, spec, known, fact_key, max_key(wh.read("dwh", fact), fact_key), wh.unused)
     wh.replace("stage", f"{table}_stage", staged)
 
 
 def load_dimension(wh: Warehouse, spec: DimensionSpec, run_ts: str) -> None:
     dim = wh.read("dwh", spec.name)
     staged = wh.read("stage", f"{spec.stage.table}_stage")
-    wh.replace("dwh", spec.name, scd2_merge(dim, staged, spec, run_ts))
+    wh.replace("dwh", spec.name, scd2_merge(dim, staged, spec, run_ts, wh.unused))
 
 
 def load_fact_rental(wh: Warehouse, inventory: DataFrame, run_ts: str) -> None:
@@ -310,12 +335,14 @@ def load_batch(
         stages.append(lambda: stage_fact(wh, "payment", "fact_payment", "payment_sk"))
     together(*stages)
     if stage_only:
+        wh.clean()
         return
     together(*[lambda spec=spec: load_dimension(wh, spec, run_ts) for spec in dims])
     if "rental" in tables:
         load_fact_rental(wh, inventory, run_ts)
     if "payment" in tables:
         load_fact_payment(wh, run_ts)
+    wh.clean()
 
 
 def source_batches(sources: dict[str, DataFrame], tables: tuple[str, ...]) -> list[datetime]:

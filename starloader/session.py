@@ -52,13 +52,23 @@ def ts_text(value) -> str:
     return value.strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
-def materialize(df, name: str):
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself, on whatever storage it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df, name: str, copies: list[str] | None = None):
     """Write ``df`` to a fresh Parquet folder in shared storage and read it back.
 
     This cuts the lineage (a lost executor re-reads the files instead of recomputing the
     plan) and pins results that must not change if recomputed, such as sampled range
     partitions. It is cheaper to plan than ``Dataset.checkpoint`` on wide join outputs.
+    The folder's path is added to ``copies``, for a caller that removes it when it is done.
     """
-    path = f"{new_work_dir(df.sparkSession, name)}/data"
+    folder = new_work_dir(df.sparkSession, name)
+    if copies is not None:
+        copies.append(folder)
+    path = f"{folder}/data"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
