@@ -43,6 +43,37 @@ def film_history(spark: SparkSession, folder: str, with_keys: bool = True) -> Da
     return scd2_history(snaps, DIM_FILM, with_keys=with_keys)
 
 
+def film_price_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals per day of each film in each period of unchanged rental rate.
+
+    A film has at most one period for each extract. Rentals are counted per film and extract interval
+    first, so a film that everyone rents is combined before it meets its periods.
+    """
+    by_start = Window.partitionBy("film_id").orderBy("start_date")
+    versions = film_history(spark, folder, with_keys=False).select("film_id", "start_date", "end_date", "rental_rate")
+    changed = F.lag("start_date").over(by_start).isNull() | ~F.col("rental_rate").eqNullSafe(F.lag("rental_rate").over(by_start))
+    runs = versions.withColumn("_changed", changed.cast("int")).withColumn("_run", F.sum("_changed").over(by_start))
+    periods = runs.groupBy("film_id", "_run").agg(
+        F.min("start_date").alias("period_start"), F.max_by("end_date", "start_date").alias("period_end"),
+        F.first("rental_rate").alias("rental_rate"))
+    previous = F.lag("rental_rate").over(Window.partitionBy("film_id").orderBy("_run"))
+    periods = periods.withColumn("rate_change", (F.col("rental_rate") - previous).cast("decimal(6,2)"))
+
+    # Periods start and end at extract times only.
+    times = _times_array(batch_times(read_table(spark, folder, "film")))
+    rentals = rentals_latest(spark, folder, "inventory_id", "rental_date")
+    copies = inventory_unique(spark, folder, "film_id").select("inventory_id", F.col("film_id").alias("_film"))
+    since = F.array_max(F.filter(times, lambda t: t <= F.col("rental_date")))
+    counts = rentals.join(copies, "inventory_id").groupBy("_film", since.alias("_since")).agg(F.count(F.lit(1)).alias("_n"))
+    within = (F.col("film_id") == F.col("_film")) & (F.col("_since") >= F.col("period_start")) & (
+        F.col("period_end").isNull() | (F.col("_since") < F.col("period_end")))
+    rented = periods.join(counts, within, "left").groupBy(
+        "film_id", "period_start", "period_end", "rental_rate", "rate_change").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rentals"))
+    end = F.coalesce("period_end", read_table(spark, folder, "rental").select(F.max("extract_ts")).scalar())
+    days = F.timestamp_diff("MICROSECOND", F.col("period_start"), end) / F.lit(86_400_000_000)
+    return rented.withColumn("rentals_per_day", F.when(days > 0, F.col("rentals") / days))
+
+
 def film_rate_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each change of a film's rental rate against the latest earlier extract holding it."""
     snaps = snapshot_rows(read_table(spark, folder, "film"), "film_id").select("film_id", "extract_ts", "rental_rate")
