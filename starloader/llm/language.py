@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloader.llm.sampling import sample_each, sample_texts, with_id_hash
+
 SEGMENT = 64  # bytes that a state is carried over
 WIDTH = 4096  # segments read side by side
 HIDDEN = 8
@@ -151,14 +153,14 @@ def fit(texts: list[bytes], labels: list[str], steps: int = 400, batch: int = 25
 def train_language(docs: DataFrame, max_rows: int = 2000, max_chars: int = 20_000) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of ``docs``; rows without either are ignored.
 
-    At most ``max_rows`` documents of up to ``max_chars`` characters are used, those with the
-    smallest hash of their id, so the driver holds a bounded sample.
+    Every language is learned. Each has an equal share of ``max_rows`` documents, at least one, and
+    of a text the first ``max_chars`` characters are read, so the driver holds a bounded sample.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = usable.select("doc_id").distinct().orderBy(*order).limit(max_rows)  # ids first, as each task sends its own first rows
-    rows = usable.join(F.broadcast(chosen), "doc_id").orderBy(*order, "text").limit(max_rows).select("text", "lang").collect()
-    return fit([r.text.encode() for r in rows], [r.lang for r in rows])
+    usable = with_id_hash(docs.where("lang IS NOT NULL AND text <> ''").select("doc_id", "text", "lang"))
+    languages = docs.where("lang IS NOT NULL").select("lang").distinct().count()
+    chosen = sample_each(usable, "lang", max(1, max_rows // max(1, languages)))  # ids first, so that no text is moved in vain
+    rows = sample_texts(usable.join(F.broadcast(chosen), ["lang", "id_hash"]), "lang", max_chars)
+    return fit([text.encode() for _, text in rows], [lang for lang, _ in rows])
 
 
 def language_function(spark: SparkSession, model: LanguageModel, block: int = 1 << 22) -> Callable[[Column], Column]:

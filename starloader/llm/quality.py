@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloader.llm.sampling import sample_each, sample_texts, with_id_hash
+
 GRAMS = (2, 3, 4)
 TABLE_BITS = 18
 MIX = 0x9E3779B97F4A7C15
@@ -99,10 +101,13 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(odds, -40, 40))))
 
 
-def fit(texts: list[str], labels: list[int], dim: int = 16, steps: int = 300, batch: int = 64, rate: float = 20.0,
-        seed: int = 7) -> QualityModel:
-    """Learn from texts with label 1 (good) or 0. Without both labels every text gets the share of good ones."""
-    share = (sum(labels) + 1) / (len(labels) + 2)
+def fit(texts: list[str], labels: list[int], share: float | None = None, dim: int = 16, steps: int = 300, batch: int = 64,
+        rate: float = 20.0, seed: int = 7) -> QualityModel:
+    """Learn from texts with label 1 (good) or 0. Without both labels every text gets the share of good ones.
+
+    ``share`` is that of the documents which the texts were drawn from, if theirs differs.
+    """
+    share = share or (sum(labels) + 1) / (len(labels) + 2)
     size = 1 << TABLE_BITS
     prior = float(np.log(share / (1 - share)))
     if len(set(labels)) < 2:
@@ -136,16 +141,18 @@ def fit(texts: list[str], labels: list[int], dim: int = 16, steps: int = 300, ba
 def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 1500, max_chars: int = 20_000) -> QualityModel:
     """Fit on the texts of ``docs`` and the ``quality`` that ``labels`` gives their ``doc_id``.
 
-    At most ``max_rows`` labelled documents are used, those with the smallest hash of their id, and
-    of these only texts of up to ``max_chars`` characters, so the driver holds a bounded sample.
+    Both labels have an equal share of ``max_rows`` documents, so that neither is missing, and of a
+    text the first ``max_chars`` characters are read, so the driver holds a bounded sample.
     Labels other than 0 and 1 are ignored.
     """
-    order = F.xxhash64("doc_id")
-    chosen = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = chosen.orderBy(order, "doc_id").limit(max_rows)
-    texts = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy(order, "doc_id", "text").limit(max_rows).select("text", "quality").collect()
-    return fit([r.text for r in rows], [r.quality for r in rows])
+    texts = with_id_hash(docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text"))
+    marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = texts.select("doc_id", "id_hash").join(marks, "doc_id")
+    counts = {r.quality: r.n for r in labelled.groupBy("quality").agg(F.count("*").alias("n")).collect()}
+    chosen = sample_each(labelled, "quality", max(1, max_rows // max(1, len(counts))))
+    rows = sample_texts(texts.join(F.broadcast(chosen), "id_hash"), "quality", max_chars)
+    share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
+    return fit([text for _, text in rows], [quality for quality, _ in rows], share)
 
 
 def quality_function(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:

@@ -14,12 +14,12 @@ from starloader.llm.ann import nearest
 from starloader.llm.chat import format_chats, loss_text, read_turns
 from starloader.llm.exact_dedup import CuckooIndex, exact_duplicates, live_digests
 from starloader.llm.language import fit as fit_language
-from starloader.llm.language import language_function
+from starloader.llm.language import language_function, train_language
 from starloader.llm.line_dedup import drop_repeated_lines
 from starloader.llm.packing import OpenSequences, pack, token_pieces
 from starloader.llm.piece_codec import piece_functions
 from starloader.llm.quality import fit as fit_quality
-from starloader.llm.quality import quality_function
+from starloader.llm.quality import quality_function, train_quality
 from starloader.llm.simhash import covering_masks, drop_near_duplicates, near_duplicate_groups, near_links
 from starloader.llm.token_counts import token_counter
 from starloader.llm.words import read_model
@@ -220,3 +220,15 @@ def test_nearest_vectors(spark):
     assert set(got) == set(range(0, 900, 50)) and hits >= 0.9 * 90
     assert got[150] == [100, 101, 102, 103, 104]
     assert nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_rare_labels_are_learned(spark):
+    # Made-up texts; the only ones with the rare labels have ids that a sample of ten by hash would miss.
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'the thing with that hand ' AS text", "'en' AS lang", "1 AS quality")
+    last = [r.doc_id for r in docs.orderBy(F.xxhash64("doc_id").desc()).limit(2).collect()]
+    rare = F.col("doc_id").isin(last)
+    docs = docs.withColumns({"text": F.when(rare, F.repeat(F.lit("!!! schön über "), 2000)).otherwise(F.col("text")),
+                             "lang": F.when(rare, "de").otherwise(F.col("lang")), "quality": F.when(rare, 0).otherwise(1)})
+    assert train_language(docs, max_rows=10).languages == ["de", "en"]
+    model = train_quality(docs, docs.select("doc_id", "quality"), max_rows=10)
+    assert model.score("the thing with that hand ") > 0.5 > model.score("!!! schön über ")
