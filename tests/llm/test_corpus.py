@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import SHORT, keep_known_language
 from starloader.llm.ann import nearest
 from starloader.llm.chat import format_chats, loss_text, read_turns
 from starloader.llm.exact_dedup import CuckooIndex, exact_duplicates, live_digests
@@ -232,3 +233,12 @@ def test_rare_labels_are_learned(spark):
     assert train_language(docs, max_rows=10).languages == ["de", "en"]
     model = train_quality(docs, docs.select("doc_id", "quality"), max_rows=10)
     assert model.score("the thing with that hand ") > 0.5 > model.score("!!! schön über ")
+
+
+def test_texts_in_an_unknown_language_go(spark, data_root, tmp_path):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where(F.length("text") >= SHORT)
+    docs.withColumn("lang", F.when(F.col("lang") != "en", F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    english = F.count_if(F.col("lang") == "en")
+    before = docs.agg(english, F.count("*") - english).first()
+    after = keep_known_language(spark, docs, str(tmp_path)).agg(english, F.count("*") - english).first()
+    assert after[0] < 0.9 * before[0] and after[1] >= 0.99 * before[1]
