@@ -242,3 +242,14 @@ def test_texts_in_an_unknown_language_go(spark, data_root, tmp_path):
     before = docs.agg(english, F.count("*") - english).first()
     after = keep_known_language(spark, docs, str(tmp_path)).agg(english, F.count("*") - english).first()
     assert after[0] < 0.9 * before[0] and after[1] >= 0.99 * before[1]
+
+
+def test_nearest_vectors_over_full_shards(spark):
+    vectors = np.random.default_rng(3).normal(size=(12288, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got: dict = {}
+    for r in nearest(table.where("vec_id % 50 = 0"), table).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = {i: set(np.argsort(-(unit @ unit[i]))[1:6].tolist()) for i in range(0, len(vectors), 50)}
+    assert sum(len(got[i] & exact[i]) for i in exact) >= 0.9 * 5 * len(exact)
