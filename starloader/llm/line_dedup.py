@@ -80,16 +80,16 @@ class LineRuns:
         return common
 
 
-def _lower_ascii(text: Column) -> Column:
+def lower_ascii(text: Column) -> Column:
     ascii_only = F.length(text) == F.octet_length(text)
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _line_hashes(text: Column, min_chars: int) -> Column:
     """Hash, place and ``first`` flag of each line whose key is long enough: an array of structs."""
-    keys = F.transform(F.split(_lower_ascii(text), "\n"), lambda line: F.trim(line, F.lit(WHITE_SPACE)))
+    keys = F.transform(F.split(lower_ascii(text), "\n"), lambda line: F.trim(line, F.lit(WHITE_SPACE)))
     hashed = F.transform(keys, lambda key, at: F.when(F.length(key) >= min_chars, F.struct(
-        F.xxhash64(key).alias("h1"), F.xxhash64(key, F.lit(1)).alias("h2"), at.alias("at"))))
+        F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"), at.alias("at"))))
 
     def flag(lines: Column) -> Column:
         def is_first(line: Column, i: Column) -> Column:

@@ -17,10 +17,14 @@ from starloader.llm.piece_codec import id_array, worker_coder
 from starloader.llm.quality import quality_function, train_quality
 from starloader.llm.simhash import near_duplicate_groups
 from starloader.llm.token_counts import token_counter
+from starloader.llm.url_filter import Rule, judge_urls
 from starloader.sources.tables import read_table
 
 GOOD = 0.7  # the least quality score of a document worth keeping
 
+URL_RULES = [Rule("com", "/", True), Rule("example.com", "/en/", False), Rule("www.example.com", "/en/", True),
+             Rule("net", "/es/", False), Rule("net", "/fr/", False)]
+
 
 def _part(column: str, parts: int) -> Column:
     """A fixed split of the rows into ``parts``, by the checksum of an id; NULL ids are in part 0."""
@@ -101,3 +105,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     found = exact_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", "keep_id", F.col("group_size").cast("long").alias("group_size"), "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block each page's URL, and the rule that says so, if one does."""
+    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")

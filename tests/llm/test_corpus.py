@@ -16,7 +16,7 @@ from starloader.llm.chat import format_chats, loss_text, read_turns
 from starloader.llm.exact_dedup import CuckooIndex, exact_duplicates, live_digests
 from starloader.llm.language import fit as fit_language
 from starloader.llm.language import language_function, train_language
-from starloader.llm.line_dedup import drop_repeated_lines
+from starloader.llm.line_dedup import _line_hashes, drop_repeated_lines
 from starloader.llm.packing import OpenSequences, pack, token_pieces
 from starloader.llm.piece_codec import piece_functions
 from starloader.llm.quality import fit as fit_quality
@@ -61,6 +61,12 @@ def test_repeated_rows_keep_their_lines_apart(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_second_half_of_a_line_hash_does_not_follow_from_the_first(spark):
+    text = spark.createDataFrame([(LONG,)], "text string")
+    row = text.select(_line_hashes(F.col("text"), 20)[0].alias("line"), F.xxhash64("text", F.lit(1)).alias("chained")).first()
+    assert len({row.line.h1, row.line.h2, row.chained}) == 3  # xxhash64(text, 1) is worked out from xxhash64(text) alone
+
+
 def test_exact_duplicates(spark):
     plain = lambda t: re.sub(f"[{WS}]", "", t or "")
     groups: dict = {}
