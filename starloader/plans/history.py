@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloader.functions.compare import changed_null_safe
-from starloader.model import CUSTOMER_ATTRS, DIM_CUSTOMER, DIM_FILM, FILM_ATTRS
+from starloader.model import CUSTOMER_ATTRS, DIM_CUSTOMER, DIM_FILM, FILM_ATTRS, RAW_TYPES
 from starloader.operators.dedupe import exact_duplicates, keep_latest, key_violations
 from starloader.operators.keys import assign_sequence
+from starloader.operators.latest_rows import LatestRows
 from starloader.operators.scd2 import scd2_history
 from starloader.plans.extracts import inventory_unique, rentals_latest, snapshot_rows
 from starloader.session import materialize, new_work_dir, ntz, shared_dir, ts_text
-from starloader.sources.tables import batch_times, read_table
+from starloader.sources.tables import batch_times, in_batch, read_table
 
 
 def _times_array(times: list[datetime]) -> Column:
@@ -272,38 +273,22 @@ def incremental_since_mark(spark: SparkSession, folder: str, cutoff: str | None
                        "staff_id", "last_update")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Insert new keys and overwrite known ones when the incoming row orders later; no history."""
-    return keep_latest(target.unionByName(source), keys, order)
-
-
 def upsert_latest_rentals(spark: SparkSession, folder: str, location: str | None = None,
-                          block_size: int = 1 << 22) -> DataFrame:
+                          block_size: int = 1 << 22, fan_in: int = 4) -> DataFrame:
     """A rental table with no history, upserted batch by batch so late returns arrive.
 
-    The target is partitioned by blocks of rental_id. Each batch reads only the blocks in
-    its key range, upserts them, and replaces just those partitions (dynamic partition
-    overwrite), so a batch rewrites what it touches rather than the whole table.
+    Each batch writes its own rows only; ``LatestRows`` says how they meet the others. With a
+    ``location`` the table stays there, and a later run goes on with it.
     """
-    rental = read_table(spark, folder, "rental").where(F.col("rental_id").isNotNull())
-    target = f"{location or new_work_dir(spark, 'rentals-upsert')}/target"
-    cols = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
-    block = F.floor(F.col("rental_id") / F.lit(block_size)).cast("bigint")
-    written = False
-    for ts in batch_times(rental):
-        batch = rental.where(F.col("extract_ts") == ntz(ts.strftime("%Y-%m-%d %H:%M:%S.%f"))).select(
-            *cols, F.col("extract_ts").alias("_batch"), block.alias("nk_block"))
-        if written:
-            lo, hi = batch.agg(F.min("nk_block"), F.max("nk_block")).first()
-            current = spark.read.parquet(target).where(F.col("nk_block").between(lo, hi))
-            rows = upsert(current.select(*batch.columns), batch, ["rental_id"], ["last_update", "_batch"])
-        else:
-            rows = keep_latest(batch, ["rental_id"], ["last_update", "_batch"])
-        changed = materialize(rows, "rentals-upsert-blocks")
-        changed.hint("rebalance", "nk_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "nk_block").parquet(target)
-        written = True
-    return spark.read.parquet(target).select(*cols)
+    rental = read_table(spark, folder, "rental").withColumnRenamed("extract_ts", "batch")
+    columns = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
+    schema = ", ".join(f"{c} {RAW_TYPES['rental'][c]}" for c in columns)
+    latest = LatestRows(spark, location or new_work_dir(spark, "rentals-upsert"), f"{schema}, batch timestamp_ntz",
+                        "rental_id", ["last_update", "batch"], block_size, fan_in)
+    for ts in batch_times(rental, "batch"):
+        latest.add(in_batch(rental, ts, "batch").select(*columns, "batch"))
+    latest.clean()
+    return latest.rows().select(*columns)
 
 
 def open_rentals_at_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +357,5 @@ __all__ = [
     "customer_attribute_changes", "customer_history", "customer_version_counts", "dedupe_latest_customers", "exact_duplicate_rows",
     "film_history", "film_rate_history", "incremental_since_mark", "late_arriving_rows",
     "open_rentals_at_extract", "payment_not_in_blocked", "rental_as_of_customer_version",
-    "rental_single_film_literal", "snapshot_diff_counts", "surrogate_key_sequence", "upsert",
-    "upsert_latest_rentals",
+    "rental_single_film_literal", "snapshot_diff_counts", "surrogate_key_sequence", "upsert_latest_rentals",
 ]

@@ -24,6 +24,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ ALL_TABLES = ("customer", "film", "rental", "payment")
 # lookups read only the blocks it touches.
 FACT_KEYS = {"fact_rental": "rental_id", "fact_payment": "payment_id"}
 BLOCK_SIZE = 1 << 22
+MOST_RANGES = 64  # a longer list of key ranges would cost more than it saves
 # Dimensions are bucketed by natural key, so the SCD2 join of each batch shuffles only the
 # staged rows, not the dimension.
 DIM_KEYS = {"dim_customer": "customer_id", "dim_film": "film_id"}
@@ -181,23 +183,26 @@ class Warehouse:
         return F.floor(F.col(nk) / F.lit(self.block_size)).cast("bigint")
 
     def facts_for(self, table: str, rows: DataFrame, nk: str) -> DataFrame:
-        """The fact rows whose key blocks lie within the range of ``rows[nk]``.
+        """The fact rows that ``rows[nk]`` may occur in; every one with such a key is kept.
 
-        The range is two scalars, so the filter prunes partitions in the scan; every fact
-        row whose key occurs in ``rows`` is kept.
+        Only the key blocks that occur are read, and of each only the files and row groups with keys between the
+        least and the greatest one wanted, which the scan can tell as facts are stored in order of their keys.
         """
-        lo, hi = rows.agg(F.min(nk), F.max(nk)).first()
-        fact = self.read("dwh", table)
-        if lo is None:
-            return fact.where(F.lit(False))
-        return fact.where(F.col("nk_block").between(lo // self.block_size, hi // self.block_size))
+        key = F.col(FACT_KEYS[table])
+        wanted = rows.where(F.col(nk).isNotNull()).groupBy(self.block(nk).alias("block")).agg(
+            F.min(nk).alias("least"), F.max(nk).alias("most")).collect()
+        fact = self.read("dwh", table).where(F.col("nk_block").isin([r.block for r in wanted]))
+        if 0 < len(wanted) <= MOST_RANGES:
+            fact = fact.where(reduce(Column.__or__, [key.between(r.least, r.most) for r in wanted]))
+        return fact
 
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Add ``df`` to the table; columns that it lacks take their defaults."""
         name = self.table_name(layer, table)
         if table in FACT_KEYS:
             # Rows of a block meet in a few tasks of bounded size, so a batch adds few files to each block.
-            df = df.withColumn("nk_block", self.block(FACT_KEYS[table])).hint("rebalance", "nk_block")
+            df = df.withColumn("nk_block", self.block(FACT_KEYS[table])).hint("rebalance", "nk_block").sortWithinPartitions(
+                "nk_block", FACT_KEYS[table])
         fields = [(c, t) for c, t in self._fields(name) if c in df.columns]
         names = ", ".join(c for c, _ in fields)
         rows = df.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
