@@ -3,8 +3,9 @@
 Vectors are dealt into shards, and each shard gets a directed graph. Points are added in growing
 batches: a greedy search from the shard's centre proposes neighbours, and relaxed pruning keeps
 a few in different directions (a candidate goes if a kept neighbour is nearer to it, by a factor,
-than the point is). Queries go to every shard in blocks and follow the graph with a beam. The
-score of what they find is worked out again on the original vectors in double precision.
+than the point is). Vectors of almost one direction would hide each other that way, so they share one
+point of the graph. Queries go to every shard in blocks and follow the graph with a beam. All
+vectors at the nearest points are then scored on the original values in double precision.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from starloader.session import materialize
 
 DEGREE, RELAX = 24, 1.2
-SHARD = "dims int, shard long, ids array<array<bigint>>, vectors binary, graph binary"
+LINKS = 8  # more edges that a point may get, to points that no search would meet otherwise
+ALIKE = 1 - 1e-4  # the least cosine of vectors that share a point; 32-bit distances are exact enough for others
+SHARD = "dims int, shard long, ids array<array<bigint>>, vectors binary, points binary, graph binary"
 
 
 def beam_search(points: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray, width: int, stride: int = 4) -> np.ndarray:
@@ -105,6 +108,36 @@ def build_graph(points: np.ndarray, width: int = 40, batch: int = 256) -> tuple[
     return graph, start
 
 
+def link_all(points: np.ndarray, graph: np.ndarray, start: int) -> np.ndarray:
+    """``graph`` with up to ``LINKS`` more edges for each point, so that edges lead from ``start`` to every point."""
+    graph = np.concatenate([graph, np.full((len(graph), LINKS), -1)], 1)
+    met, new, near = np.zeros(len(points), bool), np.array([start]), None
+    while True:
+        while len(new):
+            met[new] = True
+            ends = np.unique(graph[new])
+            new = ends[(ends >= 0) & ~met[ends]]
+        if met.all():
+            return graph
+        near = points @ points.T if near is None else near
+        free, lost = np.flatnonzero(met & (graph[:, -1] < 0)), np.flatnonzero(~met)
+        at, to = np.divmod(near[np.ix_(free, lost)].argmax(), len(lost))
+        slots = graph[free[at], DEGREE:]
+        slots[np.flatnonzero(slots < 0)[0]] = lost[to]
+        new = lost[to:to + 1]
+
+
+def share_points(vectors: np.ndarray) -> np.ndarray:
+    """The number of each vector's point. A point's first vector has a cosine of at least ``ALIKE`` with all others there."""
+    point, count = np.full(len(vectors), -1), 0
+    for i in range(len(vectors)):
+        if point[i] < 0:
+            point[(point < 0) & (vectors @ vectors[i] >= ALIKE)] = count
+            point[i] = count
+            count += 1
+    return point
+
+
 def _nearest_of(points: np.ndarray, new: np.ndarray, count: int = 8) -> np.ndarray:
     """For each of ``new``, the nearest others among them."""
     scores = points[new] @ points[new].T
@@ -112,6 +145,11 @@ def _nearest_of(points: np.ndarray, new: np.ndarray, count: int = 8) -> np.ndarr
     return new[np.argsort(-scores, axis=1)[:, :min(count, len(new))]]
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """``vectors``, each times a power of two, so that squares neither overflow nor vanish."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
@@ -136,12 +174,15 @@ def build_index(vectors: DataFrame, same: int = 6, shard_rows: int = 4096) -> Da
     shards = max(1, math.ceil(points.count() / shard_rows))
 
     def build(table: pa.Table) -> pa.Table:
-        values = np.array(table["v"].to_pylist(), np.float64)
-        graph, start = build_graph(_unit(values))
-        head = np.full((1, DEGREE), start)
+        values = _scaled(np.array(table["v"].to_pylist(), np.float64))
+        point = share_points(_unit(values))
+        firsts = _unit(values)[np.unique(point, return_index=True)[1]]
+        graph, start = build_graph(firsts)
+        graph = link_all(firsts, graph, start)
+        head = np.full((1, DEGREE + LINKS), start)
         return pa.table({"dims": pa.array([values.shape[1]], pa.int32()), "shard": table["shard"][:1], "ids": [table["ids"].to_pylist()],
-                         "vectors": [values.tobytes()], "graph": [np.concatenate([head, graph]).astype(np.int32).tobytes()]}).cast(
-            pa.schema([("dims", pa.int32()), ("shard", pa.int64()), ("ids", pa.list_(pa.list_(pa.int64()))), ("vectors", pa.binary()), ("graph", pa.binary())]))
+                         "vectors": [values.tobytes()], "points": [point.astype(np.int32).tobytes()], "graph": [np.concatenate([head, graph]).astype(np.int32).tobytes()]}).cast(
+            pa.schema([("dims", pa.int32()), ("shard", pa.int64()), ("ids", pa.list_(pa.list_(pa.int64()))), ("vectors", pa.binary()), ("points", pa.binary()), ("graph", pa.binary())]))
 
     dealt = points.withColumns({"dims": F.size("v"), "shard": F.pmod(F.xxhash64("v"), F.lit(shards))})
     return materialize(dealt.groupBy("dims", "shard").applyInArrow(build, SHARD), "graph-index")
@@ -168,16 +209,26 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, width: int = 64,
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 values = np.frombuffer(row["vectors"].as_py()).reshape(-1, row["dims"].as_py())
-                graph = np.frombuffer(row["graph"].as_py(), np.int32).reshape(-1, DEGREE)
-                ids = row["ids"].values
+                graph = np.frombuffer(row["graph"].as_py(), np.int32).reshape(-1, DEGREE + LINKS)
+                point = np.frombuffer(row["points"].as_py(), np.int32)
+                by_point = np.argsort(point, kind="stable")
+                ends = np.cumsum(np.bincount(point))
+                members = np.split(by_point, ends[:-1])
+                ids, lengths = row["ids"].values, np.linalg.norm(values, axis=1)
+                smallest = np.array([same[0] for same in ids.to_pylist()])
                 own = np.array([q["vec_id"] for q in row["asked"].as_py()])
-                wanted = np.array([q["v"] for q in row["asked"].as_py()])
-                found = beam_search(_unit(values), graph[1:], int(graph[0, 0]), _unit(wanted), width)[:, :2 * k + 2]
-                sizes = np.linalg.norm(wanted, axis=1)[:, None] * np.linalg.norm(values, axis=1)[found]
-                scores = np.einsum("qfd,qd->qf", values[found], wanted) / sizes
-                there = found >= 0
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, there.sum(axis=1))), ids.take(pa.array(found[there])),
-                                                  pa.array(scores[there])], names=["query_id", "ids", "score"])
+                wanted = _scaled(np.array([q["v"] for q in row["asked"].as_py()]))
+                met = beam_search(_unit(values)[by_point[np.concatenate([[0], ends[:-1]])]], graph[1:], int(graph[0, 0]), _unit(wanted), width)
+                query_ids, found, scores = [], [], []
+                for query, vector, points in zip(own, wanted, met[:, :2 * k + 2]):
+                    there = np.concatenate([members[p] for p in points if p >= 0])
+                    score = np.einsum("vd,d->v", values[there], vector) / (np.linalg.norm(vector) * lengths[there])
+                    best = np.lexsort((smallest[there], -score))[:k + 1]
+                    query_ids.append(np.full(len(best), query))
+                    found.append(there[best])
+                    scores.append(score[best])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(query_ids)), ids.take(pa.array(np.concatenate(found))),
+                                                  pa.array(np.concatenate(scores))], names=["query_id", "ids", "score"])
 
     found = work.repartition(F.col("shard"), F.col("block")).mapInArrow(search, "query_id long, ids array<bigint>, score double")
     found = found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")

@@ -144,8 +144,8 @@ def exact_duplicates(docs: DataFrame, blocks: int = 32) -> DataFrame:
     rows = materialize(marked.groupBy("doc_id", "digest", "chars").agg(F.count(F.lit(1)).alias("copies")), "digests")
     parts = rows.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")).agg(F.sum("copies").alias("n"))
     repeated = live_digests(parts).where("n > 1")
-    best = rows.join(repeated, "digest").groupBy("digest").agg(
-        F.min(F.struct((-F.col("chars")).alias("chars"), "doc_id")).alias("best"), F.first("n").alias("n"))
+    # Grouped before the join: each task then sends one row of a text, however many copies it has.
+    best = rows.groupBy("digest").agg(F.min(F.struct((-F.col("chars")).alias("chars"), "doc_id")).alias("best")).join(repeated, "digest")
     found = rows.join(best, "digest", "left")
     keep = F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id"))
     stays = F.col("n").isNull() | (F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("chars") == -F.col("best.chars")))

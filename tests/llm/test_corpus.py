@@ -229,6 +229,32 @@ def test_nearest_vectors(spark):
     assert nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_among_near_copies(spark):
+    """Made-up vectors: near copies of one at several distances, multiples of one, and tight clusters."""
+    rng = np.random.default_rng(6)
+    one = lambda: rng.normal(size=(1, 32))
+    kinds = [one() + noise * rng.normal(size=(300, 32)) for noise in (1e-2, 1e-3, 1e-4, 1e-5)]
+    kinds += [one() * rng.uniform(0.1, 1e3, (300, 1)), np.concatenate([one() + 0.02 * rng.normal(size=(30, 32)) for _ in range(40)])]
+    vectors = np.concatenate([*kinds, rng.normal(size=(1000, 32))])
+    vectors[::7] *= 1e180
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got: dict = {}
+    for r in nearest(table.where("vec_id % 20 = 0"), table, shard_rows=2000).collect():
+        got.setdefault(r.query_id, []).append(r.score)
+    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    first = 0
+    for kind in kinds:
+        asked = [i for i in range(first, first + len(kind)) if i % 20 == 0]
+        fifth = {i: np.sort(np.delete(unit @ unit[i], i))[-5] for i in asked}
+        hits = sum(score >= fifth[i] - 1e-14 for i in asked for score in got[i])
+        assert all(len(got[i]) == 5 for i in asked) and hits >= 0.9 * 5 * len(asked), (first, hits / len(asked) / 5)
+        first += len(kind)
+    few = spark.createDataFrame([(i, [float(i), 2.0 * i]) for i in range(1, 8)], "vec_id long, embedding array<double>")
+    got = nearest(few.where("vec_id = 4"), few).collect()  # all of them multiples of one vector
+    assert sorted(r.rank for r in got) == [1, 2, 3, 4, 5] and len({r.vec_id for r in got} - {4}) == 5
+
+
 def test_rare_labels_are_learned(spark):
     # Made-up texts; the only ones with the rare labels have ids that a sample of ten by hash would miss.
     docs = spark.range(3000).selectExpr("id AS doc_id", "'the thing with that hand ' AS text", "'en' AS lang", "1 AS quality")
