@@ -6,7 +6,7 @@ one reads it, so a lost executor never costs more than the stage it was lost in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloader.llm.language import UNKNOWN, language_function, train_language
@@ -18,14 +18,15 @@ from starloader.llm.simhash import drop_near_duplicates
 from starloader.session import materialize
 from starloader.sources.tables import read_table
 
-# How far from a mere guess (0) to certainty (1) a language must be; texts shorter than SHORT characters say too little to be
-# judged by it. Of 5000 clean documents in four languages that the network had not seen, none was lost.
-LEAST_SURE, SHORT = 0.3, 200
+# How far from a mere guess (0) to certainty (1) the language of a long text must be. Of a text of HALF_SURE characters half as
+# much is asked, and of shorter ones less. Of 5002 clean documents in four languages that the network had not seen, none was lost.
+LEAST_SURE, HALF_SURE = 0.25, 100
 
 
-def least_score(languages: int) -> float:
+def least_score(languages: int, length: Column) -> Column:
     """The score below which a text is in none of the languages that the network knows; a single one is never in doubt."""
-    return (1 + LEAST_SURE * (languages - 1)) / languages if languages > 1 else 0.0
+    guess = 1 / max(1, languages)
+    return (guess + (1 - guess) * LEAST_SURE * length / (length + HALF_SURE)) if languages > 1 else F.lit(0.0)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     model = train_language(read_table(spark, sf_dir, "documents"))
     found = language_function(spark, model)(F.col("text"))
-    sure = (F.length("text") < SHORT) | (F.col("_language.score") >= least_score(len(model.languages)))
+    sure = F.col("_language.score") >= least_score(len(model.languages), F.length("text"))
     return docs.withColumn("_language", found).where((F.col("_language.lang") != UNKNOWN) & sure).select(*docs.columns)
 
 
