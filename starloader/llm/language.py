@@ -150,16 +150,17 @@ def fit(texts: list[bytes], labels: list[str], steps: int = 400, batch: int = 25
     return model
 
 
-def train_language(docs: DataFrame, max_rows: int = 2000, max_chars: int = 20_000) -> LanguageModel:
+def train_language(docs: DataFrame, max_rows: int = 2000, max_chars: int = 1 << 23) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of ``docs``; rows without either are ignored.
 
-    Every language is learned. Each has an equal share of ``max_rows`` documents, at least one, and
-    of a text the first ``max_chars`` characters are read, so the driver holds a bounded sample.
+    Every language is learned. The driver holds a bounded sample of whole texts: each language has an equal
+    share of ``max_rows`` documents, at least one, and gets no further one once it has its share of ``max_chars``.
     """
     usable = with_id_hash(docs.where("lang IS NOT NULL AND text <> ''").select("doc_id", "text", "lang"))
-    languages = docs.where("lang IS NOT NULL").select("lang").distinct().count()
-    chosen = sample_each(usable, "lang", max(1, max_rows // max(1, languages)))  # ids first, so that no text is moved in vain
-    rows = sample_texts(usable.join(F.broadcast(chosen), ["lang", "id_hash"]), "lang", max_chars)
+    shares = max(1, docs.where("lang IS NOT NULL").select("lang").distinct().count())
+    sizes = usable.select("lang", "id_hash", F.length("text").alias("n_chars"))
+    chosen = sample_each(sizes, "lang", max(1, max_rows // shares), max_chars // shares)  # ids first, so that no text is moved in vain
+    rows = sample_texts(usable.join(F.broadcast(chosen), ["lang", "id_hash"]), "lang")
     return fit([text.encode() for _, text in rows], [lang for lang, _ in rows])
 
 

@@ -93,8 +93,9 @@ class QualityModel:
             odds += float(self.scores[words].mean()) / 2
         total, count = 0.0, 0
         for a in range(0, max(1, len(chars)), BLOCK_CHARS):
-            # Blocks overlap by the longest n-gram less one character; shorter n-grams there count twice, a few in a million.
+            # A block has the n-grams that start in it; the longest end a few characters later.
             for rows in gram_features(chars[a:a + BLOCK_CHARS + max(GRAMS) - 1]):
+                rows = rows[:BLOCK_CHARS]
                 total, count = total + float(self.scores[rows].sum(dtype=np.float64)), count + len(rows)
         if count:
             odds += total / count / 2
@@ -138,19 +139,20 @@ def fit(texts: list[str], labels: list[int], share: float | None = None, dim: in
     return QualityModel(vectors @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0]))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 1500, max_chars: int = 20_000) -> QualityModel:
+def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 1500, max_chars: int = 1 << 23) -> QualityModel:
     """Fit on the texts of ``docs`` and the ``quality`` that ``labels`` gives their ``doc_id``.
 
-    Both labels have an equal share of ``max_rows`` documents, so that neither is missing, and of a
-    text the first ``max_chars`` characters are read, so the driver holds a bounded sample.
+    The driver holds a bounded sample of whole texts: both labels have an equal share of ``max_rows``
+    documents, so that neither is missing, and get no further one once they have theirs of ``max_chars``.
     Labels other than 0 and 1 are ignored.
     """
     texts = with_id_hash(docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text"))
     marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = texts.select("doc_id", "id_hash").join(marks, "doc_id")
+    labelled = texts.select("doc_id", "id_hash", F.length("text").alias("n_chars")).join(marks, "doc_id")
     counts = {r.quality: r.n for r in labelled.groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    chosen = sample_each(labelled, "quality", max(1, max_rows // max(1, len(counts))))
-    rows = sample_texts(texts.join(F.broadcast(chosen), "id_hash"), "quality", max_chars)
+    shares = max(1, len(counts))
+    chosen = sample_each(labelled, "quality", max(1, max_rows // shares), max_chars // shares)
+    rows = sample_texts(texts.join(F.broadcast(chosen), "id_hash"), "quality")
     share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     return fit([text for _, text in rows], [quality for quality, _ in rows], share)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,17 +11,20 @@ def with_id_hash(docs: DataFrame) -> DataFrame:
     return docs.withColumn("id_hash", F.xxhash64("doc_id"))
 
 
-def sample_each(docs: DataFrame, label: str, places: int) -> DataFrame:
-    """``label`` and ``id_hash`` of up to ``places`` documents of each label.
+def sample_each(docs: DataFrame, label: str, places: int, max_chars: int) -> DataFrame:
+    """``label`` and ``id_hash`` of up to ``places`` documents of each label, given their ``n_chars``.
 
     The hash deals a label's documents out to its places, and the smallest in each place is taken.
-    So every label has at least one, and no task needs to sort all documents of a label.
+    So every label has at least one, and no task needs to sort all documents of a label. Once those
+    taken for a label have ``max_chars`` characters, no more are.
     """
     place = F.pmod("id_hash", F.lit(places)).alias("place")
-    return docs.groupBy(label, place).agg(F.min("id_hash").alias("id_hash")).select(label, "id_hash")
+    chosen = docs.groupBy(label, place).agg(F.min_by("n_chars", "id_hash").alias("n_chars"), F.min("id_hash").alias("id_hash"))
+    before = Window.partitionBy(label).orderBy("id_hash").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = F.coalesce(F.sum("n_chars").over(before), F.lit(0))
+    return chosen.withColumn("so_far", so_far).where(F.col("so_far") < max_chars).select(label, "id_hash")
 
 
-def sample_texts(docs: DataFrame, label: str, max_chars: int) -> list[tuple]:
-    """Each sampled document's label and the first ``max_chars`` characters of its text; one text for each id."""
-    text = F.min(F.substring("text", 1, max_chars)).alias("text")
-    return sorted((r[label], r.text) for r in docs.groupBy(label, "id_hash").agg(text).collect())
+def sample_texts(docs: DataFrame, label: str) -> list[tuple]:
+    """Each sampled document's label and whole text; one text for each id."""
+    return sorted((r[label], r.text) for r in docs.groupBy(label, "id_hash").agg(F.min("text").alias("text")).collect())

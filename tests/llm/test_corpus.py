@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from corpus_pipeline import SHORT, keep_known_language
+from corpus_pipeline import keep_known_language
 from starloader.llm.ann import nearest
 from starloader.llm.chat import format_chats, loss_text, read_turns
 from starloader.llm.exact_dedup import CuckooIndex, exact_duplicates, live_digests
@@ -20,7 +20,8 @@ from starloader.llm.line_dedup import _line_hashes, drop_repeated_lines
 from starloader.llm.packing import OpenSequences, pack, token_pieces
 from starloader.llm.piece_codec import piece_functions
 from starloader.llm.quality import fit as fit_quality
-from starloader.llm.quality import quality_function, train_quality
+from starloader.llm.quality import QualityModel, code_points, gram_features, quality_function, train_quality, word_features
+from starloader.llm.sampling import sample_each, sample_texts
 from starloader.llm.simhash import covering_masks, drop_near_duplicates, near_duplicate_groups, near_links
 from starloader.llm.token_counts import token_counter
 from starloader.llm.words import read_model
@@ -267,8 +268,25 @@ def test_rare_labels_are_learned(spark):
     assert model.score("the thing with that hand ") > 0.5 > model.score("!!! schön über ")
 
 
+def test_samples_hold_whole_texts_up_to_a_total(spark):
+    # Made-up texts of 50,000 characters.
+    docs = spark.range(40).selectExpr("id AS doc_id", "xxhash64(id) AS id_hash", "id % 2 AS quality", "repeat('a long text', 5000) AS text",
+                                      "55000 AS n_chars")
+    rows = sample_texts(docs.join(sample_each(docs, "quality", 10, 110_000), ["quality", "id_hash"]), "quality")
+    assert [label for label, _ in rows] == [0, 0, 1, 1] and {len(text) for _, text in rows} == {55_000}
+
+
+def test_quality_counts_each_part_of_a_very_long_text_once():
+    rng = np.random.default_rng(8)
+    model = QualityModel(rng.normal(size=1 << 18), 0.1)
+    text = "".join(rng.choice(list("abcdefg "), (1 << 21) + 1))
+    chars = code_points(text)
+    odds = 0.1 + model.scores[word_features(chars)].mean() / 2 + model.scores[np.concatenate([*gram_features(chars)])].mean() / 2
+    assert model.score(text) == pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-12)
+
+
 def test_texts_in_an_unknown_language_go(spark, data_root, tmp_path):
-    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where(F.length("text") >= SHORT)
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     docs.withColumn("lang", F.when(F.col("lang") != "en", F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
     english = F.count_if(F.col("lang") == "en")
     before = docs.agg(english, F.count("*") - english).first()
