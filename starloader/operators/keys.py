@@ -10,7 +10,9 @@ within each range. The result equals ``start + row_number() OVER (ORDER BY ...)`
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloader.session import materialize
@@ -64,18 +66,40 @@ def max_key(df: DataFrame, key: str) -> Column:
     return df.select(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
 
 
+class KeyLeases:
+    """Hands out ranges of keys, none of them twice, even if a job stops before it has used its range.
+
+    Each range leaves an empty file at ``path`` in shared storage, named for its last key. Such a file appears in one
+    step, and no table has to be searched for its greatest key. A sequence may have one user at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.files = self.folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.child = lambda last: spark._jvm.org.apache.hadoop.fs.Path(self.folder, str(last))
+
+    def take(self, count: int, used: Callable[[], int]) -> int:
+        """Reserve ``count`` keys and return the one before them. ``used`` finds the last key in use before the first range."""
+        taken = self.files.listStatus(self.folder) if self.files.exists(self.folder) else []
+        last = max((int(f.getPath().getName()) for f in taken), default=None)
+        last = used() if last is None else last
+        if count and not self.files.createNewFile(self.child(last + count)):
+            raise RuntimeError(f"another job takes keys at {self.folder}")
+        return last
+
+
 def reuse_or_mint(
-    rows: DataFrame, known: DataFrame, nk: str, known_key: str, name: str, after: Column | int,
+    rows: DataFrame, known: DataFrame, nk: str, known_key: str, name: str, after: Column | int | Callable[[DataFrame], int],
     copies: list[str] | None = None,
 ) -> DataFrame:
     """Key ``rows``: reuse ``known``'s key for a known ``nk``, else mint distinct keys after ``after``.
 
     ``known`` must hold at most one row per ``nk`` (e.g. the current dimension versions,
-    or a fact table). The folder of the looked-up rows is added to ``copies``.
+    or a fact table). ``after`` may be a function of the rows to be numbered. The folder of the looked-up rows is added to ``copies``.
     """
     k = known.select(F.col(nk).alias("_nk"), F.col(known_key).alias("_key"))
     joined = materialize(rows.join(k, rows[nk] == k["_nk"], "left"), "keyed", copies)  # the look-up runs once
     matched = joined.where(F.col("_key").isNotNull()).select(*rows.columns, F.col("_key").alias(name))
     unmatched = joined.where(F.col("_key").isNull()).select(*rows.columns)
-    minted = assign_keys(unmatched, nk, name, start=after)
+    minted = assign_keys(unmatched, nk, name, start=after(unmatched) if callable(after) else after)
     return matched.unionByName(minted)

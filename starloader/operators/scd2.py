@@ -11,6 +11,7 @@ new versions above every key already used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -35,7 +36,7 @@ def check_run_ts(dim: DataFrame, run_ts: str) -> None:
 
 
 def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: str,
-               copies: list[str] | None = None) -> DataFrame:
+               copies: list[str] | None = None, after: Callable[[DataFrame], int] | None = None) -> DataFrame:
     """Next state of ``dim`` after loading ``staged`` (one row per natural key) at ``run_ts``.
 
     - new member: opens a version with the staged surrogate key;
@@ -43,6 +44,7 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: s
       version closes at ``run_ts`` and a successor opens with a fresh key;
     - unchanged or absent member: nothing changes.
 
+    Fresh keys follow the one that ``after`` returns for the rows to be numbered; without it, the greatest in use.
     The folder of the compared rows is added to ``copies``.
     """
     nk, sk, attrs = spec.nk, spec.sk, spec.attrs
@@ -80,9 +82,10 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: s
         *from_dim(F.col("d_end_date"), F.col("d_is_current")))
     closed = compared.where(F.col("_kind") == "changed").select(*from_dim(ts, F.lit(False)))
     opened = compared.where(F.col("_kind") == "new").select(*from_stage(F.col(f"s_{sk}")))
-    top = staged.select(F.col(spec.stage.stage_sk).alias(sk)).unionByName(dim.select(sk))
     changed = compared.where(F.col("_kind") == "changed").select(f"s_{nk}", *[f"s_{c}" for c in attrs])
-    successors = assign_keys(changed, f"s_{nk}", "_fresh", start=max_key(top, sk)).select(*from_stage(F.col("_fresh")))
+    top = staged.select(F.col(spec.stage.stage_sk).alias(sk)).unionByName(dim.select(sk))
+    start = after(changed) if after else max_key(top, sk)
+    successors = assign_keys(changed, f"s_{nk}", "_fresh", start=start).select(*from_stage(F.col("_fresh")))
 
     return (
         history.select(*spec.columns)

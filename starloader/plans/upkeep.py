@@ -115,7 +115,7 @@ def work_in_extract(wh: Warehouse, spec: DimensionSpec, source: DataFrame, misse
     keyed = materialize(same.join(gone, [nk, "start_date"], "left").withColumn(
         sk, F.coalesce("_key", "_moved")).drop("_key", "_moved"), "versions", wh.unused)
     fresh = keyed.where(F.col(sk).isNull()).drop(sk).withColumn("_version", F.struct(nk, "start_date"))
-    minted = assign_keys(fresh, "_version", sk, start=max_key(dim, sk))
+    minted = assign_keys(fresh, "_version", sk, start=wh.keys_for(spec.name)(fresh))
     wh.replace("dwh", spec.name, reduce(DataFrame.unionByName, [
         part.select(*spec.columns) for part in (dim.join(moved, nk, "left_anti"), keyed.where(F.col(sk).isNotNull()), minted)]))
 
@@ -150,7 +150,7 @@ def backfill_orphans(wh: Warehouse, sources: dict[str, DataFrame], inventory: Da
     wanted = reduce(DataFrame.unionByName, [rows.select("customer_id") for rows in todo.values()]).distinct().alias("w")
     known = current(dim).select("customer_id").alias("k")
     strangers = wanted.join(known, F.col("w.customer_id").eqNullSafe(F.col("k.customer_id")), "left_anti")
-    placeholders = materialize(assign_keys(strangers, "customer_id", "customer_sk", start=max_key(dim, "customer_sk")),
+    placeholders = materialize(assign_keys(strangers, "customer_id", "customer_sk", start=wh.keys_for("dim_customer")(strangers)),
                                "placeholders", wh.unused)
     # Not the time of insertion, which would make the next extracts look older than the dimension.
     start = F.coalesce(dim.select(F.max("start_date")).scalar(), F.localtimestamp())
@@ -169,7 +169,7 @@ def backfill_orphans(wh: Warehouse, sources: dict[str, DataFrame], inventory: Da
             rows = lookup(rows, films, "_film_id", "film_sk", table_key="film_id")
         else:
             rows = lookup(rows, wh.read("dwh", "fact_rental"), "rental_id", "film_sk")
-        keyed = assign_keys(rows, nk, sk, start=max_key(wh.read("dwh", fact), sk))
+        keyed = assign_keys(rows, nk, sk, start=wh.keys_for(fact)(rows))
         wh.append("dwh", fact, keyed.drop("extract_ts", "last_update", "_id"))
         amount = F.col("amount") if fact == "fact_payment" else F.lit(None)
         appended.append(wh.read("dwh", fact).join(todo[fact].select(nk, "customer_id"), nk).select(

@@ -44,7 +44,7 @@ from starloader.model import (
 )
 from starloader.operators.dedupe import keep_latest
 from starloader.operators.facts import lookup, orphaned, unseen
-from starloader.operators.keys import max_key, reuse_or_mint
+from starloader.operators.keys import KeyLeases, reuse_or_mint
 from starloader.operators.scd2 import check_run_ts, current, scd2_merge
 from starloader.session import new_work_dir, remove_folder, ts_text
 from starloader.sources.tables import batch_times, in_batch
@@ -58,6 +58,7 @@ MOST_RANGES = 64  # a longer list of key ranges would cost more than it saves
 # Dimensions are bucketed by natural key, so the SCD2 join of each batch shuffles only the
 # staged rows, not the dimension.
 DIM_KEYS = {"dim_customer": "customer_id", "dim_film": "film_id"}
+SURROGATE_KEYS = {"dim_customer": "customer_sk", "dim_film": "film_sk", "fact_rental": "rental_sk", "fact_payment": "payment_sk"}
 WAREHOUSE_TABLES = ("dim_customer", "dim_film", "fact_rental", "fact_payment")
 ORPHAN_DDL = "fact STRING, id BIGINT, customer_id BIGINT, run_ts TIMESTAMP_NTZ"
 
@@ -178,6 +179,15 @@ class Warehouse:
         while self.unused:
             remove_folder(self.spark, self.unused.pop())
 
+    def keys_for(self, table: str) -> Callable[[DataFrame], int]:
+        """A function that reserves a new surrogate key of ``table`` for each row it gets, and returns the key before them.
+
+        Keys that a stopped load reserved stay unused. Only the first load ever looks for the greatest key in the table.
+        """
+        greatest = F.coalesce(F.max(SURROGATE_KEYS[table]), F.lit(0))
+        leases = KeyLeases(self.spark, f"{self.root}/keys/{table}")
+        return lambda rows: leases.take(rows.count(), lambda: self.read("dwh", table).select(greatest).first()[0])
+
     def block(self, nk) -> Column:
         """The partition block of a fact's natural key."""
         return F.floor(F.col(nk) / F.lit(self.block_size)).cast("bigint")
@@ -227,7 +237,7 @@ class Warehouse:
         return out
 
 
-def stage_rows(raw: DataFrame, spec: StageSpec, known: DataFrame, known_key: str, after: int,
+def stage_rows(raw: DataFrame, spec: StageSpec, known: DataFrame, known_key: str, after: Callable[[DataFrame], int],
                copies: list[str] | None = None) -> DataFrame:
     """Key one raw batch: one row per natural key, NULL keys rejected, keys reused or minted.
 
@@ -259,7 +269,7 @@ def _check_inputs(batch: dict[str, DataFrame], tables: tuple[str, ...], inventor
 def stage_dimension(wh: Warehouse, spec: DimensionSpec) -> None:
     dim = wh.read("dwh", spec.name)
     raw = wh.read("raw", spec.stage.table)
-    staged = stage_rows(raw, spec.stage, current(dim), spec.sk, max_key(dim, spec.sk), wh.unused)
+    staged = stage_rows(raw, spec.stage, current(dim), spec.sk, wh.keys_for(spec.name), wh.unused)
     wh.replace("stage", f"{spec.stage.table}_stage", staged)
 
 
@@ -267,14 +277,14 @@ def stage_fact(wh: Warehouse, table: str, fact: str, fact_key: str) -> None:
     spec = STAGES[table]
     raw = wh.read("raw", table)
     known = wh.facts_for(fact, raw, spec.nk)
-    staged = stage_rows(raw, spec, known, fact_key, max_key(wh.read("dwh", fact), fact_key), wh.unused)
+    staged = stage_rows(raw, spec, known, fact_key, wh.keys_for(fact), wh.unused)
     wh.replace("stage", f"{table}_stage", staged)
 
 
 def load_dimension(wh: Warehouse, spec: DimensionSpec, run_ts: str) -> None:
     dim = wh.read("dwh", spec.name)
     staged = wh.read("stage", f"{spec.stage.table}_stage")
-    wh.replace("dwh", spec.name, scd2_merge(dim, staged, spec, run_ts, wh.unused))
+    wh.replace("dwh", spec.name, scd2_merge(dim, staged, spec, run_ts, wh.unused, wh.keys_for(spec.name)))
 
 
 def load_fact_rental(wh: Warehouse, inventory: DataFrame, run_ts: str) -> None:

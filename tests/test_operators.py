@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloader.model import DIM_CUSTOMER
 from starloader.operators.dedupe import exact_duplicates, keep_latest, key_violations
 from starloader.operators.graph import bipartite_components, connected_components, weighted_pagerank
-from starloader.operators.keys import assign_keys, assign_sequence
+from starloader.operators.keys import KeyLeases, assign_keys, assign_sequence
 from starloader.operators.ordering import previous_in_group
 from starloader.operators.quantiles import exact_quantiles
 from starloader.operators.scd2 import check_run_ts, scd2_history, scd2_merge
@@ -202,3 +202,10 @@ def test_pagerank_raises_when_it_does_not_converge(spark):
     edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0)], "src long, dst long, weight double")
     with pytest.raises(RuntimeError):
         weighted_pagerank(nodes, edges, max_rounds=1)
+
+
+def test_key_ranges_are_given_out_once(spark, tmp_path):
+    leases = KeyLeases(spark, f"{tmp_path}/keys")
+    assert leases.take(0, lambda: 7) == 7 and leases.take(3, lambda: 7) == 7
+    assert KeyLeases(spark, f"{tmp_path}/keys").take(95, lambda: 0) == 10  # the range before counts, used or not
+    assert leases.take(1, lambda: 0) == 105 and leases.take(0, lambda: 0) == 106

@@ -134,3 +134,12 @@ def test_small_key_blocks_prune_lookups_without_changing_facts(spark, tiny, load
         got = wh.read("dwh", name).toPandas()
         assert got.nk_block.nunique() > 5
         assert_same_rows(got.drop(columns="nk_block"), t[name].drop(columns="nk_block"))
+
+
+def test_loads_never_search_the_tables_for_their_greatest_key(spark, tiny, loaded):
+    wh, t, _ = loaded
+    one = spark.range(1)
+    for table, key in (("dim_customer", "customer_sk"), ("fact_payment", "payment_sk")):
+        assert wh.keys_for(table)(one) >= t[table][key].max()
+    again = type(wh)(spark, wh.root, wh.name)  # another job on the same warehouse
+    assert again.keys_for("fact_payment")(one) == wh.keys_for("fact_payment")(one) - 1
