@@ -335,3 +335,36 @@ def rental_film_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "rental_id", "inventory_id", "film_id", "title", "rating",
         F.coalesce("_found", F.lit(False)).alias("found"))
+
+
+def film_stockouts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how long every copy of a film in a store was out at once, up to the latest extract.
+
+    A rental that was never returned ends with the next one of its copy. Each rental adds the time that
+    earlier ones of the copy leave uncovered, so a running total of a film's changes counts its copies out.
+    """
+    now = read_table(spark, folder, "rental").select(F.max("extract_ts")).scalar()
+    rentals = rentals_latest(spark, folder, "inventory_id", "rental_date", "return_date").where(F.col("rental_date") < now)
+    started = F.timestamp_diff("MICROSECOND", ntz(SPAN_START), F.col("rental_date"))
+    copy, forever = Window.partitionBy("inventory_id"), ntz("9999-12-31")
+    following = F.min("rental_date").over(copy.orderBy(F.col("_started").desc()).rangeBetween(Window.unboundedPreceding, -1))
+    ended = F.coalesce("return_date", following, forever)
+    spans = rentals.withColumn("_started", started).withColumn("_end", F.when(ended > now, forever).otherwise(ended))
+    covered = F.max("_end").over(copy.orderBy("rental_date", "_end").rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("_start", F.greatest("rental_date", covered)).where(F.col("_start") < F.col("_end"))
+
+    copies = inventory_unique(spark, folder, "film_id", "store_id").select("inventory_id", "film_id", "store_id")
+    shelf = ["film_id", "store_id"]
+    changes = spans.join(copies, "inventory_id").select(*shelf, F.inline(F.array(
+        F.struct(F.col("_start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("_end").alias("at"), F.lit(-1).alias("change")))))
+    in_order = Window.partitionBy(*shelf).orderBy("at")
+    levels = changes.groupBy(*shelf, "at").agg(F.sum("change").alias("change")).where("change <> 0").select(
+        *shelf, "at", F.sum("change").over(in_order).alias("out"), F.lead("at").over(in_order).alias("until"))
+    owned = copies.groupBy(*shelf).agg(F.count(F.lit(1)).alias("copies"))
+    empty = levels.join(owned, shelf).where(F.col("out") == F.col("copies")).groupBy(*shelf).agg(
+        F.count(F.lit(1)).alias("stockouts"),
+        F.sum(F.timestamp_diff("MICROSECOND", F.col("at"), F.least("until", now))).alias("_time"),
+        F.max(F.when(F.col("until") == forever, F.col("at"))).alias("out_since"))
+    return owned.join(empty, shelf, "left").select(
+        *shelf, "copies", F.coalesce("stockouts", F.lit(0)).cast("bigint").alias("stockouts"),
+        (F.coalesce("_time", F.lit(0)) / F.lit(86_400_000_000.0)).alias("days_out"), "out_since")
