@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloader.functions.compare import changed_null_safe
@@ -219,3 +219,79 @@ def warehouse_source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where the loaded warehouse and its source disagree."""
     wh, sources, _ = build_warehouse(spark, folder)
     return audit(wh, sources)
+
+
+def repair_fact(wh: Warehouse, fact: str, stale: DataFrame, source: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Give the fact's rows named by ``stale`` (``id``, ``differing``) the source's values; returns the corrected rows.
+
+    Their own key and load time stay. The customer or film key is looked up anew only if what it depends on
+    has changed. Rows whose new customer has no current version are left as they are.
+    """
+    nk = STAGES[FACTS[fact]].nk
+    stale = stale.select(F.col("id").alias(nk), "differing")
+    latest = keep_latest(source.join(stale, nk, "left_semi"), [nk], ["last_update", "extract_ts"])
+    held = wh.facts_for(fact, stale, nk).select(nk, f"{FACTS[fact]}_sk", "customer_sk", "film_sk", "load_datetime")
+    rows = held.join(stale, nk).join(latest, nk)
+    rows = lookup(rows, current(wh.read("dwh", "dim_customer")), "customer_id", "customer_sk", alias="_customer_sk")
+    if fact == "fact_rental":
+        film_from = "inventory_id"
+        copies = keep_latest(inventory.select("inventory_id", "film_id", "last_update"), ["inventory_id"], ["last_update"])
+        rows = lookup(rows, copies, "inventory_id", "film_id", alias="_film_id")
+        rows = lookup(rows, current(wh.read("dwh", "dim_film")), "_film_id", "film_sk", alias="_film_sk", table_key="film_id")
+    else:
+        film_from = "rental_id"
+        rows = lookup(rows, wh.facts_for("fact_rental", latest, "rental_id"), "rental_id", "film_sk", alias="_film_sk")
+
+    def differs(column: str) -> Column:
+        return F.array_contains(F.split("differing", ","), column)
+
+    corrected = materialize(rows.where(~differs("customer_id") | F.col("_customer_sk").isNotNull()).withColumns({
+        "customer_sk": F.when(differs("customer_id"), F.col("_customer_sk")).otherwise(F.col("customer_sk")),
+        "film_sk": F.when(differs(film_from), F.col("_film_sk")).otherwise(F.col("film_sk"))}), f"{fact}-corrected", wh.unused)
+    wh.correct(fact, corrected)
+    return corrected
+
+
+def close_deleted(wh: Warehouse, spec: DimensionSpec, extra: DataFrame, end: Column) -> None:
+    """Close the current version of the members whose ``id`` is in ``extra``."""
+    if extra.isEmpty():
+        return
+    dim = wh.read("dwh", spec.name)
+    gone = extra.select(F.col("id").alias("_id"))
+    marked = dim.join(gone, dim[spec.nk] == gone["_id"], "left").withColumn("_closes", F.col("_id").isNotNull() & F.col("is_current"))
+    wh.replace("dwh", spec.name, marked.withColumns({
+        "end_date": F.when(F.col("_closes"), end).otherwise(F.col("end_date")), "is_current": F.col("is_current") & ~F.col("_closes")}))
+
+
+def repair(wh: Warehouse, sources: dict[str, DataFrame], inventory: DataFrame) -> DataFrame:
+    """Correct stored facts that are out of date against their source, and close versions of deleted members.
+
+    Returns a row for each changed row, with its values after the repair. A second call changes nothing.
+    """
+    found = materialize(audit(wh, sources).where("finding IN ('stale', 'extra')"), "findings", wh.unused)
+    shape = ("table_name string, id long, differing string, customer_id long, film_id long, return_date timestamp_ntz, "
+             "amount decimal(6,2), end_date timestamp_ntz")
+    changed = [wh.spark.createDataFrame([], shape)]
+    for fact, source in FACTS.items():
+        stale = found.where((F.col("table_name") == fact) & (F.col("finding") == "stale"))
+        rows = repair_fact(wh, fact, stale, sources[source], inventory).drop("customer_id", "film_id")
+        rows = lookup(rows, wh.read("dwh", "dim_customer"), "customer_sk", "customer_id")
+        rows = lookup(rows, wh.read("dwh", "dim_film"), "film_sk", "film_id")
+        value = "return_date" if fact == "fact_rental" else "amount"
+        changed.append(rows.select(F.lit(fact).alias("table_name"), F.col(STAGES[source].nk).alias("id"), "differing", "customer_id",
+                                   "film_id", F.col(value).cast(changed[0].schema[value].dataType).alias(value)))
+    report = materialize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), changed), "corrected", wh.unused)
+    for spec in (DIM_CUSTOMER, DIM_FILM):
+        extra = found.where((F.col("table_name") == spec.name) & (F.col("finding") == "extra"))
+        end = sources[spec.stage.table].select(F.max("extract_ts")).scalar()
+        close_deleted(wh, spec, extra, end)
+        report = report.unionByName(extra.select("table_name", "id", end.alias("end_date")), allowMissingColumns=True)
+    report = materialize(report, "repaired")
+    wh.clean()
+    return report
+
+
+def warehouse_source_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """What a repair of the loaded warehouse against its source changed."""
+    wh, sources, _ = build_warehouse(spark, folder)
+    return repair(wh, sources, read_table(spark, folder, "inventory"))

@@ -46,7 +46,7 @@ from starloader.operators.dedupe import keep_latest
 from starloader.operators.facts import lookup, orphaned, unseen
 from starloader.operators.keys import KeyLeases, reuse_or_mint
 from starloader.operators.scd2 import check_run_ts, current, scd2_merge
-from starloader.session import new_work_dir, remove_folder, ts_text
+from starloader.session import materialize, new_work_dir, remove_folder, ts_text
 from starloader.sources.tables import batch_times, in_batch
 
 ALL_TABLES = ("customer", "film", "rental", "payment")
@@ -220,6 +220,25 @@ class Warehouse:
             self.spark.sql(f"INSERT INTO {name} ({names}) SELECT {names} FROM {{rows}}", rows=rows)
             self.spark.catalog.refreshTable(name)
 
+    def correct(self, table: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the fact's rows with the same natural keys, rewriting only the blocks of these keys.
+
+        The new blocks are first written in full beside the table, where they stay until ``clean``.
+        """
+        key, name = FACT_KEYS[table], self.table_name("dwh", table)
+        rows = self.conform(name, rows.withColumn("nk_block", self.block(key)))
+        touched = [r.nk_block for r in rows.select("nk_block").distinct().collect()]
+        if not touched:
+            return
+        others = self.read("dwh", table).where(F.col("nk_block").isin(touched)).join(rows.select(key), key, "left_anti")
+        blocks = materialize(self.conform(name, others).unionByName(rows), f"{table}-blocks", self.unused)
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+        with self.around_write(table):
+            # Written by path, as an insert into the table would replace the other blocks too.
+            blocks.hint("rebalance", "nk_block").sortWithinPartitions("nk_block", key).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy("nk_block").parquet(location)
+            self.spark.catalog.refreshTable(name)
+
     def counts(self) -> DataFrame:
         """row_count and current_rows (is_current for dimensions) of the four warehouse tables."""
         parts = []

@@ -87,3 +87,29 @@ def test_incremental_load_backfill_and_audit(spark, tiny):
         assert len(held) == len(set(held)) == sources[source].where(f"{nk} IS NOT NULL").select(nk).distinct().count()
     assert upkeep.backfill_orphans(wh, sources, inventory).count() == 0
     assert not [r for r in upkeep.audit(wh, sources).where("finding = 'missing'").collect() if r.table_name.startswith("fact")]
+
+
+def test_repair_brings_facts_and_members_up_to_date(spark, tiny):
+    sources, inventory = warehouse_jobs.read_sources(spark, tiny), read_table(spark, tiny, "inventory")
+    wh = upkeep.load_all(upkeep.Warehouse(spark, block_size=50).create(), sources, inventory)
+    keys = {"fact_rental": ["rental_sk", "rental_id", "load_datetime"], "fact_payment": ["payment_sk", "payment_id", "load_datetime"]}
+    before = {t: wh.read("dwh", t).select(*c).toPandas() for t, c in keys.items()}
+    found = upkeep.audit(wh, sources).where("finding <> 'missing'").toPandas()
+    got = upkeep.repair(wh, sources, inventory).toPandas()
+    left = upkeep.audit(wh, sources).where("finding <> 'missing'").toPandas()
+    assert {"stale", "extra"} == set(found.finding) and not (left.finding == "extra").any()
+    names = lambda rows: set(zip(rows.table_name, rows.id))
+    assert names(got) == names(found) - names(left) and len(got) == len(names(got))
+    # What is left has a new customer without a current version.
+    current = {r.customer_id for r in wh.read("dwh", "dim_customer").where("is_current").collect()}
+    for row in left.itertuples():
+        assert "customer_id" in row.differing and row.table_name.startswith("fact")
+    for table, columns in keys.items():
+        assert_same_rows(wh.read("dwh", table).select(*columns).toPandas(), before[table])
+
+    late = got[(got.table_name == "fact_rental") & (got.differing == "return_date")]
+    latest = duck(tiny).sql("SELECT rental_id AS id, arg_max(return_date, (last_update, extract_ts)) AS source FROM rental GROUP BY 1").df()
+    assert len(late) and (late.merge(latest, on="id").eval("return_date == source")).all()
+    closed = got[got.end_date.notna()]
+    assert len(closed) and not set(closed[closed.table_name == "dim_customer"].id) & current
+    assert upkeep.repair(wh, sources, inventory).count() == 0
