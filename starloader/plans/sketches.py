@@ -15,6 +15,10 @@ def approx_distinct_renters_per_film(spark: SparkSession, folder: str, rsd: floa
     """HyperLogLog++ estimate of distinct renters per film (relative standard deviation ``rsd``)."""
     copies = inventory_unique(spark, folder, "film_id").select("inventory_id", "film_id")
     rows = rentals_latest(spark, folder, "customer_id", "inventory_id").join(copies, "inventory_id")
+    # A film's rentals meet in one task, so a task holds the sketches of its own films only, and none is shuffled. The number
+    # of tasks is given, as Spark would merge tasks by the size of their rows, which are far smaller than the sketches.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.select("film_id", "customer_id").repartition(tasks, "film_id")
     return rows.groupBy("film_id").agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("renters_estimate"))
 
 
