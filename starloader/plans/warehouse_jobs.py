@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from starloader.model import (
     SOURCE_FILES,
     DimensionSpec,
 )
+from starloader.operators.dedupe import row_mark
 from starloader.plans.warehouse import (
     ALL_TABLES,
     WAREHOUSE_TABLES,
@@ -27,7 +29,7 @@ from starloader.plans.warehouse import (
     load_batch,
     source_batches,
 )
-from starloader.session import ts_text
+from starloader.session import materialize, ts_text
 from starloader.sources.tables import in_batch, read_table
 
 
@@ -202,23 +204,28 @@ def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
         integrity_checks(wh.read("dwh", "dim_film"), DIM_FILM))
 
 
-def _table_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_after BIGINT, "
-                                       "rows_added BIGINT, rows_removed BIGINT")
+def row_marks(rows: DataFrame) -> DataFrame:
+    return rows.select(row_mark(rows.columns).alias("mark")).select("mark.*")
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many rows two tables of ``row_marks`` have, and how many only the later or only the earlier one has; copies count."""
+    both = before.withColumn("later", F.lit(0)).unionByName(after.withColumn("later", F.lit(1)))
+    rows = both.groupBy("a", "b").agg(F.count_if(F.col("later") == 0).alias("old"), F.count_if(F.col("later") == 1).alias("new"))
+    more = F.col("new") - F.col("old")
+    counts = {"rows_before": F.col("old"), "rows_after": F.col("new"), "rows_added": F.greatest(more, F.lit(0)),
+              "rows_removed": F.greatest(-more, F.lit(0))}
+    return rows.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in counts.items()])
 
 
 def warehouse_rerun_noop(spark: SparkSession, folder: str, rerun_ts: str = "2025-01-02 02:00:00") -> DataFrame:
     """Load everything, then load the last extract again later; count rows added and removed."""
     wh, sources, times = build_warehouse(spark, folder, ALL_TABLES)
-    before = {t: wh.read("dwh", t).checkpoint(eager=True) for t in WAREHOUSE_TABLES}
+    before = {t: materialize(row_marks(wh.read("dwh", t)), f"{t}-before") for t in WAREHOUSE_TABLES}
     batch = {t: in_batch(sources[t], times[-1]).drop("extract_ts") for t in ALL_TABLES}
     load_batch(wh, batch, rerun_ts, read_table(spark, folder, "inventory"))
-    rows = []
-    for t in WAREHOUSE_TABLES:
-        after = wh.read("dwh", t)
-        rows.append((t, before[t].count(), after.count(),
-                     after.exceptAll(before[t]).count(), before[t].exceptAll(after).count()))
-    return _table_rows(spark, rows)
+    return reduce(DataFrame.unionByName, [
+        row_changes(before[t], row_marks(wh.read("dwh", t))).select(F.lit(t).alias("table_name"), "*") for t in WAREHOUSE_TABLES])
 
 
 class StopLoad(RuntimeError):

@@ -93,6 +93,14 @@ def test_rerun_changes_nothing(spark, tiny):
     assert all(r.rows_added == 0 and r.rows_removed == 0 and r.rows_before == r.rows_after for r in out)
 
 
+def test_row_changes_count_copies_and_nulls_in_one_pass(spark):
+    tables = [spark.createDataFrame(rows, "a int, b string") for rows in (
+        [(1, "x"), (1, "x"), (2, None), (None, "2"), (3, "y")], [(1, "x"), (2, None), (None, "2"), (None, "3"), (None, "3"), (3, "z")])]
+    changes = warehouse_jobs.row_changes(*map(warehouse_jobs.row_marks, tables))
+    assert tuple(changes.first()) == (5, 6, 3, 2)
+    assert changes._jdf.queryExecution().sparkPlan().toString().count("Union") == 1
+
+
 @pytest.mark.parametrize("table, nth", [
     ("fact_rental", 2), ("dim_customer", 2), ("rental_stage", 2), ("fact_payment", 3), ("film", 1)])
 def test_restart_after_any_write_reaches_the_same_tables(spark, tiny, loaded, table, nth):
