@@ -143,7 +143,9 @@ def backfill_orphans(wh: Warehouse, sources: dict[str, DataFrame], inventory: Da
     todo = {}
     for fact, source in FACTS.items():
         nk = STAGES[source].nk
-        rows = sources[source].where(F.col(nk).isNotNull()).join(wh.read("dwh", fact).select(nk), nk, "left_anti")
+        # Only ids are compared with the fact; whole rows are then read for the few that it lacks.
+        ids = sources[source].select(nk).where(F.col(nk).isNotNull()).join(wh.read("dwh", fact).select(nk), nk, "left_anti").distinct()
+        rows = sources[source].join(materialize(ids, f"{source}-ids", wh.unused), nk, "left_semi")
         todo[fact] = materialize(keep_latest(rows, [nk], ["last_update", "extract_ts"]), f"{source}-absent", wh.unused)
 
     dim = wh.read("dwh", "dim_customer")
