@@ -88,18 +88,23 @@ class KeyLeases:
         return last
 
 
-def reuse_or_mint(
-    rows: DataFrame, known: DataFrame, nk: str, known_key: str, name: str, after: Column | int | Callable[[DataFrame], int],
-    copies: list[str] | None = None,
-) -> DataFrame:
-    """Key ``rows``: reuse ``known``'s key for a known ``nk``, else mint distinct keys after ``after``.
+def number_stored(table: DataFrame, name: str, last: int) -> DataFrame:
+    """Add ``name`` = ``last`` + 1 ... ``last`` + n to the rows of ``table``, which must read stored files as they are.
+
+    A row's number is its place in its file plus the rows of the files before it. So it never changes, and no row is
+    shuffled or written for it.
+    """
+    placed = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    counts = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + last + 1).alias("_first"))
+    return placed.join(F.broadcast(offsets), "_file").select(*table.columns, (F.col("_first") + F.col("_row")).alias(name))
+
+
+def reuse_or_mint(rows: DataFrame, known: DataFrame, nk: str, known_key: str, name: str, new_key: str) -> DataFrame:
+    """Key ``rows``: reuse ``known``'s key for a known ``nk``, else take the unused key in the row's own column ``new_key``.
 
-    ``known`` must hold at most one row per ``nk`` (e.g. the current dimension versions,
-    or a fact table). ``after`` may be a function of the rows to be numbered. The folder of the looked-up rows is added to ``copies``.
+    ``known`` must hold at most one row per ``nk`` (e.g. the current dimension versions, or a fact table).
     """
     k = known.select(F.col(nk).alias("_nk"), F.col(known_key).alias("_key"))
-    joined = materialize(rows.join(k, rows[nk] == k["_nk"], "left"), "keyed", copies)  # the look-up runs once
-    matched = joined.where(F.col("_key").isNotNull()).select(*rows.columns, F.col("_key").alias(name))
-    unmatched = joined.where(F.col("_key").isNull()).select(*rows.columns)
-    minted = assign_keys(unmatched, nk, name, start=after(unmatched) if callable(after) else after)
-    return matched.unionByName(minted)
+    return rows.join(k, rows[nk] == k["_nk"], "left").withColumn(name, F.coalesce("_key", new_key)).drop("_nk", "_key", new_key)

@@ -1,8 +1,8 @@
 """Type-2 slowly changing dimensions on Parquet, without MERGE.
 
 ``scd2_merge`` computes a dimension's next state from its previous state and one staged
-batch: a full outer join of the staged rows with the current versions, then a union of
-closed history, kept rows, closed rows and opened rows. The whole dimension is rewritten.
+batch: a full outer join of the staged rows with the current versions, in which a changed
+member's row becomes two. The whole dimension is rewritten, in one pass.
 
 ``scd2_history`` builds the same dimension from all snapshots in one pass (a window over
 each member's snapshots), for backfills and for reports over the full history. Both number
@@ -11,7 +11,6 @@ new versions above every key already used.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from starloader.functions.compare import changed_null_safe
 from starloader.model import DimensionSpec
 from starloader.operators.keys import assign_keys, assign_sequence, max_key
-from starloader.session import materialize
 
 
 def current(dim: DataFrame) -> DataFrame:
@@ -35,8 +33,7 @@ def check_run_ts(dim: DataFrame, run_ts: str) -> None:
         raise ValueError(f"run_ts {run_ts} is earlier than the latest start_date {latest}")
 
 
-def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: str,
-               copies: list[str] | None = None, after: Callable[[DataFrame], int] | None = None) -> DataFrame:
+def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: str, new_key: str | None = None) -> DataFrame:
     """Next state of ``dim`` after loading ``staged`` (one row per natural key) at ``run_ts``.
 
     - new member: opens a version with the staged surrogate key;
@@ -44,54 +41,38 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, spec: DimensionSpec, run_ts: s
       version closes at ``run_ts`` and a successor opens with a fresh key;
     - unchanged or absent member: nothing changes.
 
-    Fresh keys follow the one that ``after`` returns for the rows to be numbered; without it, the greatest in use.
-    The folder of the compared rows is added to ``copies``.
+    The column ``new_key`` of ``staged`` holds an unused key for each row; without it, fresh keys follow the greatest in use.
     """
     nk, sk, attrs = spec.nk, spec.sk, spec.attrs
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    s = staged.select(F.col(spec.stage.stage_sk).alias(sk), nk, *attrs).alias("s")
-    d = current(dim).alias("d")
-    history = dim.where(~F.col("is_current"))
-
-    joined = s.join(d, F.col(f"s.{nk}") == F.col(f"d.{nk}"), "full_outer")
-    has_s = F.col(f"s.{nk}").isNotNull()
-    has_d = F.col(f"d.{nk}").isNotNull()
-    kind = (
-        F.when(has_s & ~has_d, F.lit("new"))
-        .when(has_s & has_d & changed_null_safe("s", "d", attrs), F.lit("changed"))
-        .otherwise(F.lit("same"))
-    )
-    # Written once: the rows kept, closed, opened and numbered below all come from this one join.
-    compared = materialize(joined.select(
-        kind.alias("_kind"),
-        *[F.col(f"s.{c}").alias(f"s_{c}") for c in [sk, nk, *attrs]],
+    if new_key is None:
+        new_key = "_fresh"
+        used = staged.select(F.col(spec.stage.stage_sk).alias(sk)).unionByName(dim.select(sk))
+        staged = assign_keys(staged, nk, new_key, start=max_key(used, sk))
+    s = staged.select(F.col(spec.stage.stage_sk).alias(sk), F.col(new_key).alias("_fresh"), nk, *attrs).alias("s")
+    d = dim.alias("d")
+
+    # Closed versions match no staged row, so they pass through the join as they are.
+    joined = s.join(d, (F.col(f"s.{nk}") == F.col(f"d.{nk}")) & F.col("d.is_current"), "full_outer")
+    has_s, has_d = F.col(f"s.{sk}").isNotNull(), F.col(f"d.{sk}").isNotNull()
+    changed = has_s & has_d & changed_null_safe("s", "d", attrs)
+    old, new = F.lit(False), F.lit(True)
+    rows = joined.select(
+        changed.alias("_changed"),
+        F.explode(F.when(changed, F.array(old, new)).when(has_d, F.array(old)).otherwise(F.array(new))).alias("_opens"),
+        *[F.col(f"s.{c}").alias(f"s_{c}") for c in [sk, "_fresh", nk, *attrs]],
         *[F.col(f"d.{c}").alias(f"d_{c}") for c in spec.columns],
-    ), f"{spec.nk}-compared", copies)
-
-    def from_dim(end, is_current):
-        cols = [F.col(f"d_{c}").alias(c) for c in spec.columns[:-2]]
-        return cols + [end.alias("end_date"), is_current.alias("is_current")]
-
-    def from_stage(key):
-        return [key.alias(sk), F.col(f"s_{nk}").alias(nk)] + [F.col(f"s_{c}").alias(c) for c in attrs] + [
-            ts.alias("start_date"), F.lit(None).cast("timestamp_ntz").alias("end_date"),
-            F.lit(True).alias("is_current"),
-        ]
-
-    kept = compared.where((F.col("_kind") == "same") & F.col(f"d_{nk}").isNotNull()).select(
-        *from_dim(F.col("d_end_date"), F.col("d_is_current")))
-    closed = compared.where(F.col("_kind") == "changed").select(*from_dim(ts, F.lit(False)))
-    opened = compared.where(F.col("_kind") == "new").select(*from_stage(F.col(f"s_{sk}")))
-    changed = compared.where(F.col("_kind") == "changed").select(f"s_{nk}", *[f"s_{c}" for c in attrs])
-    top = staged.select(F.col(spec.stage.stage_sk).alias(sk)).unionByName(dim.select(sk))
-    start = after(changed) if after else max_key(top, sk)
-    successors = assign_keys(changed, f"s_{nk}", "_fresh", start=start).select(*from_stage(F.col("_fresh")))
-
-    return (
-        history.select(*spec.columns)
-        .unionByName(kept).unionByName(closed).unionByName(opened).unionByName(successors)
-        .select(*spec.columns)
     )
+    opened = {
+        sk: F.when(F.col("_changed"), F.col("s__fresh")).otherwise(F.col(f"s_{sk}")),
+        **{c: F.col(f"s_{c}") for c in [nk, *attrs]},
+        "start_date": ts, "end_date": F.lit(None), "is_current": F.lit(True),
+    }
+    kept = {c: F.col(f"d_{c}") for c in spec.columns} | {
+        "end_date": F.when(F.col("_changed"), ts).otherwise(F.col("d_end_date")),
+        "is_current": F.col("d_is_current") & ~F.col("_changed"),
+    }
+    return rows.select(*[F.when(F.col("_opens"), opened[c]).otherwise(kept[c]).alias(c) for c in spec.columns])
 
 
 def scd2_history(

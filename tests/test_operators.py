@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloader.model import DIM_CUSTOMER
 from starloader.operators.dedupe import exact_duplicates, keep_latest, key_violations
 from starloader.operators.graph import bipartite_components, connected_components, weighted_pagerank
-from starloader.operators.keys import KeyLeases, assign_keys, assign_sequence
+from starloader.operators.keys import KeyLeases, assign_keys, assign_sequence, number_stored
 from starloader.operators.ordering import previous_in_group
 from starloader.operators.quantiles import exact_quantiles
 from starloader.operators.scd2 import check_run_ts, scd2_history, scd2_merge
@@ -132,6 +132,29 @@ def test_scd2_merge_closes_and_opens_on_any_change_including_null(spark):
         again.sort_values("customer_sk").reset_index(drop=True), out.sort_values("customer_sk").reset_index(drop=True))
 
 
+def test_scd2_merge_reads_each_input_once_and_keeps_versions_without_a_member(spark):
+    # Made-up customers and emails for the test.
+    dim = _dim_rows(spark, [
+        (1, 10, 1, "Ann", "Lee", "a@x", 5, True, C, T0, T1, False),
+        (2, 10, 1, "Ann", "Lim", "a@x", 5, True, C, T1, None, True),
+        (3, None, None, None, None, None, None, None, None, T0, None, True),
+    ])
+    staged = _staged(spark, [(2, 10, 1, "Ann", "Lee", "a@x", 5, True, C, None)]).withColumn("key", F.lit(9).cast("bigint"))
+    merged = scd2_merge(dim, staged, DIM_CUSTOMER, "2024-07-01 02:00:00", "key")
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Scan ExistingRDD") == 2
+    got = {(r.customer_sk, r.last_name, r.start_date, r.end_date, r.is_current) for r in merged.collect()}
+    assert got == {(1, "Lee", T0, T1, False), (2, "Lim", T1, T2, False), (9, "Lee", T2, None, True), (3, None, T0, None, True)}
+
+
+def test_stored_rows_are_numbered_by_their_place_without_gaps(spark, tmp_path):
+    spark.range(1000).repartition(7).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    numbered = number_stored(stored, "key", 50)
+    got = {r.id: r.key for r in numbered.collect()}
+    assert sorted(got.values()) == list(range(51, 1051))
+    assert {r.id: r.key for r in numbered.where("id % 3 = 0").repartition(3).collect()} == {k: v for k, v in got.items() if k % 3 == 0}
+
+
 def test_scd2_refuses_earlier_run_ts(spark):
     dim = _dim_rows(spark, [(1, 10, 1, "Ann", "Lee", None, 5, True, C, T1, None, True)])
     check_run_ts(dim, "2024-04-01 02:00:00")
