@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unseen(staged: DataFrame, fact: DataFrame, nk: str) -> DataFrame:
-    """Staged rows whose natural key is not in the fact yet (NULLs in the fact have no effect)."""
-    return staged.join(fact.select(nk).where(F.col(nk).isNotNull()), nk, "left_anti")
+def unseen(staged: DataFrame, key: str, last: int) -> DataFrame:
+    """Staged rows that the fact lacks: those whose surrogate key is new, so after ``last``, the last one given out before.
+
+    A row whose natural key the fact holds was staged with the fact's own key.
+    """
+    return staged.where(F.col(key) > last)
 
 
 def lookup(

@@ -151,3 +151,25 @@ def test_loads_never_search_the_tables_for_their_greatest_key(spark, tiny, loade
         assert wh.keys_for(table)(one) >= t[table][key].max()
     again = type(wh)(spark, wh.root, wh.name)  # another job on the same warehouse
     assert again.keys_for("fact_payment")(one) == wh.keys_for("fact_payment")(one) - 1
+
+
+def test_a_batch_searches_each_fact_once_for_its_own_rows(spark, tiny, monkeypatch):
+    from starloader.plans.warehouse import Warehouse, load_batch
+    from starloader.sources.tables import read_table
+
+    searched, search = [], Warehouse.facts_for
+    monkeypatch.setattr(Warehouse, "facts_for", lambda wh, fact, rows, nk: searched.append((fact, nk)) or search(wh, fact, rows, nk))
+    sources = warehouse_jobs.read_sources(spark, tiny)
+    inventory, wh = read_table(spark, tiny, "inventory"), Warehouse(spark).create()
+
+    def load(customers, run_ts):
+        load_batch(wh, {t: (df if t != "customer" else df.where(customers)).drop("extract_ts") for t, df in sources.items()}, run_ts, inventory)
+        return [wh.read("dwh", f"fact_{t}").select(f"{t}_id", f"{t}_sk", "load_datetime").toPandas() for t in ("rental", "payment")]
+
+    first = load("customer_id % 2 = 0", "2025-01-01 00:00:00")
+    assert sorted(searched) == [("fact_payment", "payment_id"), ("fact_rental", "rental_id"), ("fact_rental", "rental_id")]
+    second = load("true", "2025-01-02 00:00:00")  # the orphans of the first load come now, the others stay as they are
+    for before, after in zip(first, second):
+        nk, sk = after.columns[:2]
+        assert 0 < len(before) < len(after) and after[nk].is_unique and after[sk].is_unique
+        assert_same_rows(after[after.load_datetime == before.load_datetime[0]], before)
