@@ -14,7 +14,7 @@ from starloader.operators.dedupe import keep_latest
 from starloader.operators.facts import lookup
 from starloader.operators.keys import assign_keys, max_key
 from starloader.operators.scd2 import current, scd2_history
-from starloader.plans.warehouse import ALL_TABLES, WAREHOUSE_TABLES, Warehouse, load_all, load_batch
+from starloader.plans.warehouse import ALL_TABLES, WAREHOUSE_TABLES, Warehouse, load_all, load_batch, together
 from starloader.plans.warehouse_jobs import build_warehouse, read_sources
 from starloader.session import materialize, ntz, ts_text
 from starloader.sources.tables import batch_times, in_batch, read_table
@@ -192,28 +192,45 @@ def fact_orphan_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill_orphans(wh, sources, read_table(spark, folder, "inventory"))
 
 
+def side_by_side(source: DataFrame, held: DataFrame, nk: str, columns: list[str], how: str) -> DataFrame:
+    """Source rows as ``s`` joined by ``nk`` with the warehouse's as ``h``; the source's ``columns`` take the warehouse's types."""
+    s = source.select(nk, *[F.col(c).cast(held.schema[c].dataType).alias(c) for c in columns]).alias("s")
+    return s.join(held.alias("h"), F.col(f"s.{nk}") == F.col(f"h.{nk}"), how)
+
+
+def differing(columns: list[str]) -> Column:
+    """The names of the ``columns`` in which ``s`` and ``h`` differ, joined by commas (NULL equals only NULL)."""
+    return F.concat_ws(",", *[F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"h.{c}")), F.lit(c)) for c in columns])
+
+
 def compare_rows(source: DataFrame, held: DataFrame, table: str, nk: str, columns: list[str]) -> DataFrame:
     """Keys that only one side holds or whose ``columns`` differ (NULL equals only NULL)."""
-    s = source.select(nk, *[F.col(c).cast(held.schema[c].dataType).alias(c) for c in columns]).alias("s")
-    both = s.join(held.select(nk, *columns).alias("h"), F.col(f"s.{nk}") == F.col(f"h.{nk}"), "full_outer")
-    differing = F.concat_ws(",", *[F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"h.{c}")), F.lit(c)) for c in columns])
-    finding = F.when(F.col(f"h.{nk}").isNull(), "missing").when(F.col(f"s.{nk}").isNull(), "extra").when(differing != "", "stale")
-    return both.select(F.lit(table).alias("table_name"), F.coalesce(f"s.{nk}", f"h.{nk}").alias("id"), finding.alias("finding"),
-                       F.when(finding == "stale", differing).alias("differing")).where("finding IS NOT NULL")
+    missing, extra = F.col(f"h.{nk}").isNull(), F.col(f"s.{nk}").isNull()
+    both = side_by_side(source, held.select(nk, *columns), nk, columns, "full_outer")
+    # Names are put together only for the few rows that disagree.
+    return both.where(missing | extra | changed_null_safe("s", "h", columns)).select(
+        F.lit(table).alias("table_name"), F.coalesce(f"s.{nk}", f"h.{nk}").alias("id"),
+        F.when(missing, "missing").when(extra, "extra").otherwise("stale").alias("finding"),
+        F.when(~missing & ~extra, differing(columns)).alias("differing"))
+
+
+def audit_dimension(wh: Warehouse, spec: DimensionSpec, source: DataFrame) -> DataFrame:
+    """The members whose current version disagrees with the newest extract."""
+    rows = newest_extract(source).drop("extract_ts").where(F.col(spec.nk).isNotNull())
+    return compare_rows(keep_latest(rows, [spec.nk], ["last_update"]), current(wh.read("dwh", spec.name)), spec.name, spec.nk, spec.attrs)
+
+
+def fact_sides(wh: Warehouse, fact: str, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest source row of each natural key, and the fact's rows with the ``customer_id`` of their key."""
+    nk = STAGES[FACTS[fact]].nk
+    latest = keep_latest(source.where(F.col(nk).isNotNull()), [nk], ["last_update", "extract_ts"])
+    return latest, lookup(wh.read("dwh", fact), wh.read("dwh", "dim_customer"), "customer_sk", "customer_id")
 
 
 def audit(wh: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
     """Every customer, film, rental and payment that the warehouse lacks, has too many or holds out of date."""
-    parts = []
-    for spec in (DIM_CUSTOMER, DIM_FILM):
-        rows = newest_extract(sources[spec.stage.table]).drop("extract_ts").where(F.col(spec.nk).isNotNull())
-        parts.append(compare_rows(keep_latest(rows, [spec.nk], ["last_update"]), current(wh.read("dwh", spec.name)),
-                                  spec.name, spec.nk, spec.attrs))
-    for fact, source in FACTS.items():
-        nk = STAGES[source].nk
-        rows = keep_latest(sources[source].where(F.col(nk).isNotNull()), [nk], ["last_update", "extract_ts"])
-        held = lookup(wh.read("dwh", fact), wh.read("dwh", "dim_customer"), "customer_sk", "customer_id")
-        parts.append(compare_rows(rows, held, fact, nk, AUDITED[fact]))
+    parts = [audit_dimension(wh, spec, sources[spec.stage.table]) for spec in (DIM_CUSTOMER, DIM_FILM)]
+    parts += [compare_rows(*fact_sides(wh, fact, sources[source]), fact, STAGES[source].nk, AUDITED[fact]) for fact, source in FACTS.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -223,18 +240,21 @@ def warehouse_source_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit(wh, sources)
 
 
-def repair_fact(wh: Warehouse, fact: str, stale: DataFrame, source: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Give the fact's rows named by ``stale`` (``id``, ``differing``) the source's values; returns the corrected rows.
+def stale_facts(wh: Warehouse, fact: str, source: DataFrame) -> DataFrame:
+    """The fact's rows that are out of date: the source's values, the names of those ``differing``, and the fact's own keys and load time."""
+    nk, columns = STAGES[FACTS[fact]].nk, AUDITED[fact]
+    both = side_by_side(*fact_sides(wh, fact, source), nk, columns, "inner").where(changed_null_safe("s", "h", columns))
+    own = [f"{FACTS[fact]}_sk", "customer_sk", "film_sk", "load_datetime"]
+    return both.select("s.*", *[f"h.{c}" for c in own], differing(columns).alias("differing"))
+
+
+def repair_fact(wh: Warehouse, fact: str, stale: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Give the fact's ``stale`` rows, as ``stale_facts`` finds them, the source's values; returns the corrected rows.
 
     Their own key and load time stay. The customer or film key is looked up anew only if what it depends on
     has changed. Rows whose new customer has no current version are left as they are.
     """
-    nk = STAGES[FACTS[fact]].nk
-    stale = stale.select(F.col("id").alias(nk), "differing")
-    latest = keep_latest(source.join(stale, nk, "left_semi"), [nk], ["last_update", "extract_ts"])
-    held = wh.facts_for(fact, stale, nk).select(nk, f"{FACTS[fact]}_sk", "customer_sk", "film_sk", "load_datetime")
-    rows = held.join(stale, nk).join(latest, nk)
-    rows = lookup(rows, current(wh.read("dwh", "dim_customer")), "customer_id", "customer_sk", alias="_customer_sk")
+    rows = lookup(stale, current(wh.read("dwh", "dim_customer")), "customer_id", "customer_sk", alias="_customer_sk")
     if fact == "fact_rental":
         film_from = "inventory_id"
         copies = keep_latest(inventory.select("inventory_id", "film_id", "last_update"), ["inventory_id"], ["last_update"])
@@ -242,7 +262,7 @@ def repair_fact(wh: Warehouse, fact: str, stale: DataFrame, source: DataFrame, i
         rows = lookup(rows, current(wh.read("dwh", "dim_film")), "_film_id", "film_sk", alias="_film_sk", table_key="film_id")
     else:
         film_from = "rental_id"
-        rows = lookup(rows, wh.facts_for("fact_rental", latest, "rental_id"), "rental_id", "film_sk", alias="_film_sk")
+        rows = lookup(rows, wh.facts_for("fact_rental", stale, "rental_id"), "rental_id", "film_sk", alias="_film_sk")
 
     def differs(column: str) -> Column:
         return F.array_contains(F.split("differing", ","), column)
@@ -270,21 +290,23 @@ def repair(wh: Warehouse, sources: dict[str, DataFrame], inventory: DataFrame) -
 
     Returns a row for each changed row, with its values after the repair. A second call changes nothing.
     """
-    found = materialize(audit(wh, sources).where("finding IN ('stale', 'extra')"), "findings", wh.unused)
+    # Each comparison reads its tables once, and what it finds carries all that the repair needs of them.
+    *stale, gone_customers, gone_films = together(
+        *[lambda f=fact, t=source: materialize(stale_facts(wh, f, sources[t]), f"{f}-stale", wh.unused) for fact, source in FACTS.items()],
+        *[lambda d=spec: materialize(audit_dimension(wh, d, sources[d.stage.table]).where("finding = 'extra'"), f"{d.name}-extra", wh.unused)
+          for spec in (DIM_CUSTOMER, DIM_FILM)])
     shape = ("table_name string, id long, differing string, customer_id long, film_id long, return_date timestamp_ntz, "
              "amount decimal(6,2), end_date timestamp_ntz")
     changed = [wh.spark.createDataFrame([], shape)]
-    for fact, source in FACTS.items():
-        stale = found.where((F.col("table_name") == fact) & (F.col("finding") == "stale"))
-        rows = repair_fact(wh, fact, stale, sources[source], inventory).drop("customer_id", "film_id")
+    for (fact, source), found in zip(FACTS.items(), stale):
+        rows = repair_fact(wh, fact, found, inventory).drop("customer_id", "film_id")
         rows = lookup(rows, wh.read("dwh", "dim_customer"), "customer_sk", "customer_id")
         rows = lookup(rows, wh.read("dwh", "dim_film"), "film_sk", "film_id")
         value = "return_date" if fact == "fact_rental" else "amount"
         changed.append(rows.select(F.lit(fact).alias("table_name"), F.col(STAGES[source].nk).alias("id"), "differing", "customer_id",
                                    "film_id", F.col(value).cast(changed[0].schema[value].dataType).alias(value)))
     report = materialize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), changed), "corrected", wh.unused)
-    for spec in (DIM_CUSTOMER, DIM_FILM):
-        extra = found.where((F.col("table_name") == spec.name) & (F.col("finding") == "extra"))
+    for spec, extra in ((DIM_CUSTOMER, gone_customers), (DIM_FILM, gone_films)):
         end = sources[spec.stage.table].select(F.max("extract_ts")).scalar()
         close_deleted(wh, spec, extra, end)
         report = report.unionByName(extra.select("table_name", "id", end.alias("end_date")), allowMissingColumns=True)

@@ -113,3 +113,16 @@ def test_repair_brings_facts_and_members_up_to_date(spark, tiny):
     closed = got[got.end_date.notna()]
     assert len(closed) and not set(closed[closed.table_name == "dim_customer"].id) & current
     assert upkeep.repair(wh, sources, inventory).count() == 0
+
+
+def test_correcting_a_fact_writes_only_its_blocks_and_no_copy(spark):
+    wh = upkeep.Warehouse(spark, block_size=10).create()
+    ids = spark.range(1, 26).selectExpr("id AS rental_id", "id + 100 AS rental_sk", "id % 3 AS customer_sk", "1L AS staff_id")
+    wh.append("dwh", "fact_rental", ids)
+    files = lambda: {r[0]: r[1] for r in wh.read("dwh", "fact_rental").selectExpr("nk_block", "_metadata.file_path").distinct().collect()}
+    before, unused = files(), list(wh.unused)
+    wh.correct("fact_rental", ids.where("rental_id IN (3, 12)").selectExpr("rental_id", "rental_sk", "customer_sk", "7L AS staff_id"))
+    got = {tuple(r) for r in wh.read("dwh", "fact_rental").select("rental_id", "rental_sk", "customer_sk", "staff_id").collect()}
+    assert got == {(i, i + 100, i % 3, 7 if i in (3, 12) else 1) for i in range(1, 26)}
+    after = files()
+    assert {block for block in before if before[block] != after[block]} == {0, 1} and wh.unused == unused
